@@ -86,7 +86,7 @@ def curate_products_upsert(spark: SparkSession, root: str) -> DataFrame:
 def curated_orders_as_of(spark: SparkSession, root: str, as_of: str = ORDERS_AS_OF) -> DataFrame:
     """Curated order lines as they stood at ``as_of``: later files are invisible."""
     landed = read_feed(spark, root, S.ORDERS).filter(
-        F.col("file_time") < F.lit(as_of).cast("timestamp")
+        F.col("file_time") < F.lit(as_of).cast("timestamp_ntz")
     )
     state = curate.curated_state(curate.check(landed, S.ORDERS), S.ORDERS)
     return state.select(*S.ORDERS.names)

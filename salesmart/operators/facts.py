@@ -8,19 +8,16 @@ lines - 1), computed exactly from a min, a max and a count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import convert as C
 from salesmart.operators.keys import assign_keys
 
 
-def monthly_orders(lines: DataFrame) -> DataFrame:
-    """orders_fact: per purchase year and month, line count and sums.
-
-    Rows are keyed 1, 2, ... newest month first, the NULL-date row first.
-    """
-    grouped = lines.groupBy(
+def _month_rows(lines: DataFrame) -> DataFrame:
+    """Monthly aggregates without keys; ``_month_number`` kept for ordering."""
+    return lines.groupBy(
         F.year("purchase_date").cast("bigint").alias("order_year"),
         F.month("purchase_date").alias("_month_number"),
         F.date_format("purchase_date", "MMM").alias("order_month"),
@@ -31,28 +28,81 @@ def monthly_orders(lines: DataFrame) -> DataFrame:
         F.sum("discount").cast("decimal(10,2)").alias("total_discount_amt"),
         F.sum("profit").cast("decimal(20,2)").alias("net_profit"),
     )
+
+
+MONTHLY_COLUMNS = [
+    "order_fact_key",
+    "order_year",
+    "order_month",
+    "order_count",
+    "total_sales",
+    "total_sales_quantity",
+    "total_discount_amt",
+    "net_profit",
+]
+
+
+def _number_months(rows: DataFrame) -> DataFrame:
     # At most one row per calendar month, so numbering in one window is cheap.
     newest_first = Window.orderBy(
         F.col("order_year").desc_nulls_first(), F.col("_month_number").desc_nulls_first()
     )
-    return grouped.select(
-        F.row_number().over(newest_first).cast("bigint").alias("order_fact_key"),
-        "order_year",
-        "order_month",
-        "order_count",
-        "total_sales",
-        "total_sales_quantity",
-        "total_discount_amt",
-        "net_profit",
+    keyed = rows.withColumn("order_fact_key", F.row_number().over(newest_first).cast("bigint"))
+    return keyed.select(*MONTHLY_COLUMNS)
+
+
+def monthly_orders(lines: DataFrame) -> DataFrame:
+    """orders_fact: per purchase year and month, line count and sums.
+
+    Rows are keyed 1, 2, ... newest month first, the NULL-date row first.
+    """
+    return _number_months(_month_rows(lines))
+
+
+def month_number(name) -> Column:
+    """1 to 12 from a three-letter English month name."""
+    return F.month(F.to_date(F.concat(F.lit("2000 "), name, F.lit(" 1")), "yyyy MMM d"))
+
+
+def _same_month(left: DataFrame, right: DataFrame) -> Column:
+    return left["order_year"].eqNullSafe(right["order_year"]) & left["order_month"].eqNullSafe(
+        right["order_month"]
     )
 
 
-def customer_sales(lines: DataFrame, customers_dim: DataFrame) -> DataFrame:
-    """customer_sales_fact: lines, spend and mean days between purchases.
+def touched_months(changes: DataFrame) -> DataFrame:
+    """Months holding an old or new image of a changed line."""
+    return changes.select(
+        F.year("purchase_date").cast("bigint").alias("order_year"),
+        F.date_format("purchase_date", "MMM").alias("order_month"),
+    ).distinct()
 
-    Lines join the dimension on customer_id; unmatched lines drop out and
-    inactive members count.
+
+def monthly_orders_incremental(previous: DataFrame, lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """The monthly fact after a change set, recomputing only touched months.
+
+    ``previous`` is the stored fact, ``lines`` the new curated lines and
+    ``changes`` the change rows between the old and new lines (both images).
+    Months a correction moved every line out of disappear.
     """
+    touched = touched_months(changes)
+    kept = previous.join(touched, _same_month(previous, touched), "left_anti").select(
+        *[c for c in MONTHLY_COLUMNS if c != "order_fact_key"]
+    )
+    kept = kept.withColumn("_month_number", month_number(F.col("order_month")))
+    dated = lines.withColumn("_y", F.year("purchase_date").cast("bigint")).withColumn(
+        "_m", F.date_format("purchase_date", "MMM")
+    )
+    affected = dated.join(
+        touched,
+        dated["_y"].eqNullSafe(touched["order_year"]) & dated["_m"].eqNullSafe(touched["order_month"]),
+        "left_semi",
+    ).drop("_y", "_m")
+    fresh = _month_rows(affected)
+    return _number_months(kept.unionByName(fresh))
+
+
+def _customer_rows(lines: DataFrame, customers_dim: DataFrame) -> DataFrame:
     dim = customers_dim.select("customer_id", "customer_dim_key")
     joined = lines.select("customer_id", "sales", "purchase_date").join(dim, "customer_id")
     per_key = joined.groupBy("customer_dim_key").agg(
@@ -63,16 +113,52 @@ def customer_sales(lines: DataFrame, customers_dim: DataFrame) -> DataFrame:
         F.max("purchase_date").alias("_last"),
     )
     frequency = C.exact_mean_2dp(C.midnights_between("_first", "_last"), F.col("_dated") - 1)
-    facts = per_key.select(
+    return per_key.select(
         "customer_dim_key",
         "order_count",
         "amount_spent",
         F.when(F.col("_dated") >= 2, frequency).alias("avg_purchase_frequency"),
     )
-    keyed = assign_keys(facts, [F.col("customer_dim_key")], "customer_sales_fact_key")
-    return keyed.select(
-        "customer_sales_fact_key", "customer_dim_key", "order_count", "amount_spent", "avg_purchase_frequency"
+
+
+CUSTOMER_COLUMNS = [
+    "customer_sales_fact_key",
+    "customer_dim_key",
+    "order_count",
+    "amount_spent",
+    "avg_purchase_frequency",
+]
+
+
+def _number_customers(rows: DataFrame) -> DataFrame:
+    keyed = assign_keys(rows, [F.col("customer_dim_key")], "customer_sales_fact_key")
+    return keyed.select(*CUSTOMER_COLUMNS)
+
+
+def customer_sales(lines: DataFrame, customers_dim: DataFrame) -> DataFrame:
+    """customer_sales_fact: lines, spend and mean days between purchases.
+
+    Lines join the dimension on customer_id; unmatched lines drop out and
+    inactive members count.
+    """
+    return _number_customers(_customer_rows(lines, customers_dim))
+
+
+def customer_sales_incremental(
+    previous: DataFrame, lines: DataFrame, customers_dim: DataFrame, touched: DataFrame
+) -> DataFrame:
+    """The customer fact after changes, recomputing only ``touched`` customer_ids.
+
+    ``touched`` lists customer_id values whose lines changed (old or new
+    image) or whose dimension row was inserted.
+    """
+    ids = touched.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+    dim_touched = customers_dim.join(ids, "customer_id", "left_semi")
+    kept = previous.join(dim_touched.select("customer_dim_key"), "customer_dim_key", "left_anti").drop(
+        "customer_sales_fact_key"
     )
+    fresh = _customer_rows(lines.join(ids, "customer_id", "left_semi"), dim_touched)
+    return _number_customers(kept.unionByName(fresh))
 
 
 def product_sales(lines: DataFrame, products_dim: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Month/day/year hour:minute, one or two digits for month, day and hour.
 TIMESTAMP_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+TIMESTAMP_FORMAT = "M/d/yyyy H:mm"
 # Month/day/year, one or two digits for month and day.
 DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
@@ -48,19 +49,14 @@ def to_whole(c) -> Column:
 def parse_timestamp(c) -> Column:
     """M/d/yyyy H:mm text to a zoneless timestamp; NULL for other forms.
 
-    The parts are assembled with ``try_make_timestamp_ntz`` so that no session
-    time zone or daylight-saving gap can shift the value, and impossible dates
-    such as 2/30 give NULL.
+    A regular expression fixes the form, ``try_to_timestamp`` rejects
+    impossible dates such as 2/30, and the value itself comes from
+    ``to_timestamp_ntz`` so no session time zone or daylight-saving gap can
+    shift it.
     """
     c = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_PATTERN, i).cast("int")
-
-    made = F.call_function(
-        "try_make_timestamp_ntz", part(3), part(1), part(2), part(4), part(5), F.lit(0)
-    )
-    return F.when(c.rlike(TIMESTAMP_PATTERN), made)
+    valid = c.rlike(TIMESTAMP_PATTERN) & F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT)).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(c, F.lit(TIMESTAMP_FORMAT)))
 
 
 def parse_date(c) -> Column:

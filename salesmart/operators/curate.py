@@ -34,8 +34,11 @@ def _typed(col: S.Column) -> Column:
     return raw
 
 
-def _rules(col: S.Column) -> list[tuple[str, Column]]:
-    """(rule, broken-condition) pairs for one column; conditions never NULL."""
+def _rules(col: S.Column, typed: Column) -> list[tuple[str, Column]]:
+    """(rule, broken-condition) pairs for one column; conditions never NULL.
+
+    ``typed`` is the column's typed value, computed once by the caller.
+    """
     raw = F.col(col.name)
     present = raw.isNotNull()
     rules: list[tuple[str, Column]] = []
@@ -46,41 +49,89 @@ def _rules(col: S.Column) -> list[tuple[str, Column]]:
     if col.kind in (S.MONEY, S.WHOLE):
         numeric = C.is_number(raw)
         rules.append(("not_numeric", present & ~numeric))
-        rules.append(("out_of_range", present & numeric & _typed(col).isNull()))
+        rules.append(("out_of_range", present & numeric & typed.isNull()))
     if col.kind == S.TIMESTAMP:
-        rules.append(("bad_timestamp", present & _typed(col).isNull()))
+        rules.append(("bad_timestamp", present & typed.isNull()))
     if col.kind == S.DATE:
-        rules.append(("bad_date", present & _typed(col).isNull()))
+        rules.append(("bad_date", present & typed.isNull()))
     return rules
 
 
+def _typed_name(col: S.Column) -> str:
+    return col.name if col.kind == S.TEXT else f"_typed_{col.name}"
+
+
+def _violation_items(spec: S.EntitySpec, typed_of) -> list[tuple[str, str, Column]]:
+    return [(col.name, rule, cond) for col in spec.columns for rule, cond in _rules(col, typed_of(col))]
+
+
+def _violation_array(spec: S.EntitySpec, typed_of) -> Column:
+    """array of struct<column, rule>, NULL where a rule holds (no lambda, so
+    it stays inside whole-stage code generation)."""
+    return F.array(
+        *[
+            F.when(cond, F.struct(F.lit(name).alias("column"), F.lit(rule).alias("rule")))
+            for name, rule, cond in _violation_items(spec, typed_of)
+        ]
+    )
+
+
+def _any(conds: list[Column]) -> Column:
+    out = F.lit(False)
+    for c in conds:
+        out = out | c
+    return out
+
+
 def violation_list(spec: S.EntitySpec) -> Column:
-    """array<struct<column, rule>> of every rule the record breaks."""
-    items = [
-        F.when(cond, F.struct(F.lit(col.name).alias("column"), F.lit(rule).alias("rule")))
-        for col in spec.columns
-        for rule, cond in _rules(col)
-    ]
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
+    """array<struct<column, rule>> over a raw landed record; NULL entries hold."""
+    return _violation_array(spec, _typed)
+
+
+def rule_flags(spec: S.EntitySpec) -> dict[str, Column]:
+    """For each rule, whether a raw landed record breaks it on any column."""
+    flags: dict[str, list[Column]] = {}
+    for _, rule, cond in _violation_items(spec, _typed):
+        flags.setdefault(rule, []).append(cond)
+    return {rule: _any(conds) for rule, conds in flags.items()}
 
 
 def check(landing: DataFrame, spec: S.EntitySpec) -> DataFrame:
-    """Typed entity columns, lineage columns, ``_violations`` and ``_valid``."""
+    """Typed entity columns, lineage columns, ``_violations`` and ``_valid``.
+
+    Typed values are computed once in a first projection; the rules then
+    read them, so no parse runs twice. ``_violations`` holds NULL for every
+    rule that is kept.
+    """
     lineage = [c for c in S.LINEAGE if c in landing.columns]
-    checked = landing.select(
-        *[_typed(c).cast(c.spark_type).alias(c.name) for c in spec.columns],
+    parsed = landing.select(
+        *spec.names,
+        *[_typed(c).cast(c.spark_type).alias(_typed_name(c)) for c in spec.columns if c.kind != S.TEXT],
         *lineage,
-        violation_list(spec).alias("_violations"),
     )
-    return checked.withColumn("_valid", F.size("_violations") == 0)
+
+    def typed_of(c):
+        return F.col(_typed_name(c))
+
+    broken = [cond for _, _, cond in _violation_items(spec, typed_of)]
+    return parsed.select(
+        *[F.col(_typed_name(c)).alias(c.name) for c in spec.columns],
+        *lineage,
+        _violation_array(spec, typed_of).alias("_violations"),
+        (~_any(broken)).alias("_valid"),
+    )
+
+
+def explode_violations(df: DataFrame, array_col: str, keep: list[str]) -> DataFrame:
+    """One row per broken rule: ``keep`` columns plus column and rule."""
+    exploded = df.select(*keep, F.explode(array_col).alias("v")).filter(F.col("v").isNotNull())
+    return exploded.select(*keep, "v.column", "v.rule")
 
 
 def violations(landing: DataFrame, spec: S.EntitySpec) -> DataFrame:
     """One row per landed record and broken rule: source_file, source_row, column, rule."""
-    exploded = landing.select(
-        "source_file", "source_row", F.explode(violation_list(spec)).alias("v")
-    )
-    return exploded.select("source_file", "source_row", "v.column", "v.rule")
+    listed = landing.select("source_file", "source_row", violation_list(spec).alias("_v"))
+    return explode_violations(listed, "_v", ["source_file", "source_row"])
 
 
 def latest_valid(checked: DataFrame, spec: S.EntitySpec, by: tuple = ()) -> DataFrame:
@@ -90,14 +141,19 @@ def latest_valid(checked: DataFrame, spec: S.EntitySpec, by: tuple = ()) -> Data
     ``first_time``/``last_time``: the file_time of the key's first and last
     valid version within the group.
     """
-    valid = checked.filter(F.col("_valid"))
     attrs = [c for c in spec.names if c not in spec.key]
     group = [*spec.key, *by]
-    latest = valid.groupBy(*group).agg(
-        F.max_by(F.struct(*attrs), F.struct(*ARRIVAL)).alias("_v"),
-        F.min("file_time").alias("first_time"),
-        F.max("file_time").alias("last_time"),
+    # Invalid records get a NULL ordering, which max_by skips; keys with no
+    # valid record come out NULL and are dropped after the (small) result.
+    # Filtering first would make Spark evaluate every parse twice.
+    valid_arrival = F.when(F.col("_valid"), F.struct(*ARRIVAL))
+    valid_time = F.when(F.col("_valid"), F.col("file_time"))
+    latest = checked.groupBy(*group).agg(
+        F.max_by(F.struct(*attrs), valid_arrival).alias("_v"),
+        F.min(valid_time).alias("first_time"),
+        F.max(valid_time).alias("last_time"),
     )
+    latest = latest.filter(F.col("first_time").isNotNull())
     return latest.select(*group, *[F.col(f"_v.{a}").alias(a) for a in attrs], "first_time", "last_time")
 
 

@@ -1,11 +1,12 @@
-"""Dense surrogate keys without funnelling rows through one task.
+"""Dense surrogate keys and ranks without funnelling rows through one task.
 
 A global ``row_number()`` over an unpartitioned window moves every row into a
-single partition. Instead, rows are range-partitioned on the ordering columns,
-sorted inside each range, and numbered locally; a tiny per-range count table
-(one row per partition) supplies each range's offset. The ranged rows are
-checkpointed first, because range boundaries come from a sample and a
-recomputed task must see exactly the same ranges.
+single partition. Instead, the input is checkpointed (so every later read
+sees the same rows in the same order), range-partitioned on the ordering
+columns, sorted inside each range and numbered locally; a tiny per-range
+count table (one row per partition) supplies each range's offset. Range
+boundaries come from a sample of the checkpointed rows, so recomputing any
+task after an executor loss reproduces exactly the same ranges.
 """
 
 from __future__ import annotations
@@ -16,11 +17,15 @@ from pyspark.sql import functions as F
 from salesmart.session import checkpoint_dir
 
 
+def _pinned(df: DataFrame) -> DataFrame:
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _ranged(df: DataFrame, order_by: list, partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = F.spark_partition_id().cast("long")
-    ranged = (
+    return (
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_part", part)
@@ -28,12 +33,11 @@ def _ranged(df: DataFrame, order_by: list, partitions: int | None) -> DataFrame:
         # bits and the row's position in the (sorted) partition in the rest.
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part, 33))
     )
-    checkpoint_dir(spark)
-    return ranged.checkpoint(eager=True)
 
 
-def _offsets(ranged: DataFrame) -> DataFrame:
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+def _offsets(ranged: DataFrame, weight=None) -> DataFrame:
+    w = F.lit(1) if weight is None else F.col(weight)
+    sizes = ranged.groupBy("_part").agg(F.sum(w).alias("_n"))
     # One row per partition, so an unpartitioned window is cheap here.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     return sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -51,7 +55,7 @@ def assign_keys(
     ``order_by`` must be a total order (ties broken) for the numbering to be
     repeatable. ``start`` lets new rows continue after keys already issued.
     """
-    ranged = _ranged(df, order_by, partitions)
+    ranged = _ranged(_pinned(df), order_by, partitions)
     numbered = ranged.join(F.broadcast(_offsets(ranged)), "_part").withColumn(
         name, F.lit(start) + F.col("_offset") + F.col("_pos") + F.lit(1)
     )
@@ -61,26 +65,20 @@ def assign_keys(
 def rank_by(df: DataFrame, value: str, name: str, descending: bool = False) -> DataFrame:
     """SQL ``rank()`` over all rows by one column: ties share the lowest rank.
 
-    The distinct values and their counts are aggregated first (map-side
-    combined, so a heavily repeated value costs nothing extra), numbered with
-    ``assign_keys``, and turned into "1 + rows before this value" by a
-    running sum over that much smaller table.
+    The distinct values and their counts are aggregated first (combined
+    map-side, so a heavily repeated value costs nothing extra). Each value's
+    rank is 1 + the number of rows with a smaller value: a running sum of
+    counts inside each value range plus the totals of the ranges before it.
+    The ranks are joined back on the value.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = _pinned(df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt")))
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
-    ranked = assign_keys(counts, [order], "_ord")
-    ranged = _ranged(ranked.select(value, "_cnt", "_ord"), [F.col("_ord")], None)
-    totals = ranged.groupBy("_part").agg(F.sum("_cnt").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    part_offsets = totals.select(
-        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    within = Window.partitionBy("_part").orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = _ranged(counts, [order], None)
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     value_ranks = (
-        ranged.join(F.broadcast(part_offsets), "_part")
+        ranged.join(F.broadcast(_offsets(ranged, "_cnt")), "_part")
         .withColumn("_before", F.coalesce(F.sum("_cnt").over(within), F.lit(0)))
-        .select(value, (F.col("_offset") + F.col("_before") + 1).alias(name))
-    )
-    return df.join(value_ranks, df[value].eqNullSafe(value_ranks[value]), "left").drop(
-        value_ranks[value]
+        .select(F.col(value).alias("_value"), (F.col("_offset") + F.col("_before") + 1).alias(name))
     )
+    joined = df.join(value_ranks, df[value].eqNullSafe(value_ranks["_value"]), "left")
+    return joined.drop("_value")

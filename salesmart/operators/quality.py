@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart import specs as S
-from salesmart.operators.curate import violation_list
+from salesmart.operators.curate import rule_flags
 
 
 def duplicate_keys(landed: DataFrame, spec: S.EntitySpec) -> DataFrame:
@@ -31,12 +31,14 @@ def duplicate_keys(landed: DataFrame, spec: S.EntitySpec) -> DataFrame:
 
 def landing_violations(landed: DataFrame, spec: S.EntitySpec) -> DataFrame:
     """(zone, entity, rule, violations) for the landing zone of one entity."""
-    rules = landed.select(
-        F.array_distinct(F.transform(violation_list(spec), lambda v: v["rule"])).alias("_rules")
-    )
-    by_rule = rules.select(F.explode("_rules").alias("rule")).groupBy("rule").agg(
-        F.count(F.lit(1)).alias("violations")
-    )
+    # One pass: per rule, the number of rows breaking it on any column.
+    flags = rule_flags(spec)
+    sums = landed.agg(*[F.count(F.when(flag, 1)).alias(rule) for rule, flag in flags.items()])
+    by_rule = sums.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in flags])
+        ).alias("r")
+    ).select("r.rule", "r.violations")
     # Landed rows whose key also arrives in another file or at another time.
     key_ok = None
     for k in spec.key:

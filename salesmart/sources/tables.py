@@ -19,9 +19,24 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame, by: list[str]) -> DataFrame:
+    """Hash-spread a scan that yields far fewer partitions than there are cores.
+
+    A landed table written as one file with one row group is scanned by a
+    single task, which would then type and validate every record alone. On
+    inputs that already split into enough partitions this is a no-op, so it
+    adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores, *by)
+    return df
+
+
 def read_feed(spark: SparkSession, root: str, spec: EntitySpec) -> DataFrame:
     """The landed text records of an entity with their lineage columns."""
-    return read_table(spark, root, FEEDS[spec.entity], [*spec.names, *LINEAGE])
+    df = read_table(spark, root, FEEDS[spec.entity], [*spec.names, *LINEAGE])
+    return spread(df, ["source_file", "source_row"])
 
 
 def read_removals(spark: SparkSession, root: str, spec: EntitySpec) -> DataFrame:

@@ -27,17 +27,19 @@ def maintain_curated(
     available_now: bool = True,
     interval: str = "1 minute",
     after_batch: Callable[[DataFrame, int], None] | None = None,
+    version_of: Callable[[int], int] = lambda batch_id: batch_id,
 ) -> StreamingQuery:
     """Start the upsert stream of one entity.
 
     ``after_batch(batch, batch_id)`` runs after the curated write, e.g. to
-    refresh aggregates touched by the batch.
+    refresh aggregates touched by the batch. ``version_of`` maps a batch id
+    to the curated version it writes (it must be increasing).
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        warehouse.upsert(spec, batch, batch_id)
+        warehouse.upsert(spec, batch, version_of(batch_id))
         if after_batch is not None:
             after_batch(batch, batch_id)
 

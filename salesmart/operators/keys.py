@@ -1,12 +1,16 @@
 """Dense surrogate keys and ranks without funnelling rows through one task.
 
 A global ``row_number()`` over an unpartitioned window moves every row into a
-single partition. Instead, the input is checkpointed (so every later read
-sees the same rows in the same order), range-partitioned on the ordering
+single partition. Instead, rows are range-partitioned on the ordering
 columns, sorted inside each range and numbered locally; a tiny per-range
-count table (one row per partition) supplies each range's offset. Range
-boundaries come from a sample of the checkpointed rows, so recomputing any
-task after an executor loss reproduces exactly the same ranges.
+count table (one row per partition) supplies each range's offset.
+
+Range boundaries come from a sample whose seed depends on the plan
+instance, so two separately planned reads of the same ranged rows may see
+different ranges. The ranged rows, with their range id and position, are
+therefore checkpointed once and both the counts and the numbering read that
+copy. The input is checkpointed first as well, so the range sample and the
+shuffle read a stored copy instead of computing the input twice.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ def _pinned(df: DataFrame) -> DataFrame:
 def _ranged(df: DataFrame, order_by: list, partitions: int | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = F.spark_partition_id().cast("long")
-    return (
+    ranged = (
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_part", part)
@@ -33,6 +37,7 @@ def _ranged(df: DataFrame, order_by: list, partitions: int | None) -> DataFrame:
         # bits and the row's position in the (sorted) partition in the rest.
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part, 33))
     )
+    return _pinned(ranged)
 
 
 def _offsets(ranged: DataFrame, weight=None) -> DataFrame:

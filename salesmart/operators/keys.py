@@ -11,6 +11,10 @@ different ranges. The ranged rows, with their range id and position, are
 therefore checkpointed once and both the counts and the numbering read that
 copy. The input is checkpointed first as well, so the range sample and the
 shuffle read a stored copy instead of computing the input twice.
+
+When the checked row count is at most ``SINGLE_TASK_ROWS``, one ordered
+window over the stored input is cheaper than ranging it and is bounded by
+that check.
 """
 
 from __future__ import annotations
@@ -20,6 +24,9 @@ from pyspark.sql import functions as F
 
 from salesmart.session import checkpoint_dir
 
+# Largest input numbered by a single ordered window after a size check.
+SINGLE_TASK_ROWS = 1_000_000
+
 
 def _pinned(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
@@ -60,7 +67,10 @@ def assign_keys(
     ``order_by`` must be a total order (ties broken) for the numbering to be
     repeatable. ``start`` lets new rows continue after keys already issued.
     """
-    ranged = _ranged(_pinned(df), order_by, partitions)
+    pinned = _pinned(df)
+    if pinned.count() <= SINGLE_TASK_ROWS:
+        return pinned.withColumn(name, F.lit(start) + F.row_number().over(Window.orderBy(*order_by)))
+    ranged = _ranged(pinned, order_by, partitions)
     numbered = ranged.join(F.broadcast(_offsets(ranged)), "_part").withColumn(
         name, F.lit(start) + F.col("_offset") + F.col("_pos") + F.lit(1)
     )
@@ -78,12 +88,18 @@ def rank_by(df: DataFrame, value: str, name: str, descending: bool = False) -> D
     """
     counts = _pinned(df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt")))
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
-    ranged = _ranged(counts, [order], None)
-    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    value_ranks = (
-        ranged.join(F.broadcast(_offsets(ranged, "_cnt")), "_part")
-        .withColumn("_before", F.coalesce(F.sum("_cnt").over(within), F.lit(0)))
-        .select(F.col(value).alias("_value"), (F.col("_offset") + F.col("_before") + 1).alias(name))
-    )
+    if counts.count() <= SINGLE_TASK_ROWS:
+        before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        value_ranks = counts.select(
+            F.col(value).alias("_value"), (F.coalesce(F.sum("_cnt").over(before), F.lit(0)) + 1).alias(name)
+        )
+    else:
+        ranged = _ranged(counts, [order], None)
+        within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        value_ranks = (
+            ranged.join(F.broadcast(_offsets(ranged, "_cnt")), "_part")
+            .withColumn("_before", F.coalesce(F.sum("_cnt").over(within), F.lit(0)))
+            .select(F.col(value).alias("_value"), (F.col("_offset") + F.col("_before") + 1).alias(name))
+        )
     joined = df.join(value_ranks, df[value].eqNullSafe(value_ranks["_value"]), "left")
     return joined.drop("_value")

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,32 @@ def held_out(key) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(HELD_OUT_BUCKETS)) == 0
 
 
+# Regularisation strengths tried on a validation split of the training rows;
+# the strongest keeps little more than the base rate when features carry no signal.
+REG_GRID = [0.0001, 0.01, 1.0, 100.0]
+
+
+def majority_baseline(train: DataFrame, test: DataFrame) -> float:
+    """Held-out accuracy of always predicting the training majority class."""
+    share = train.agg(F.avg("label")).first()[0] or 0.0
+    guess = 1.0 if share >= 0.5 else 0.0
+    hit = test.agg(F.avg((F.col("label") == F.lit(guess)).cast("double"))).first()[0]
+    return float(hit) if hit is not None else float("nan")
+
+
+def tuned_logistic(stages: list) -> TrainValidationSplit:
+    """A logistic pipeline whose regularisation is chosen by validation accuracy."""
+    lr = LogisticRegression(maxIter=50)
+    grid = ParamGridBuilder().addGrid(lr.regParam, REG_GRID).build()
+    return TrainValidationSplit(
+        estimator=Pipeline(stages=[*stages, lr]),
+        estimatorParamMaps=grid,
+        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
+        trainRatio=0.75,
+        seed=SEED,
+    )
+
+
 def customer_segments(rfm: DataFrame, k: int = 4) -> DataFrame:
     """k-means segments on log-scaled, standardised recency, frequency and money."""
     features = rfm.select(
@@ -104,8 +132,9 @@ def _customer_features(lines: DataFrame, cutoff) -> DataFrame:
 CHURN_FEATURES = ["recency", "tenure", "orders", "lines", "log_spend"]
 
 
-def churn_scores(lines: DataFrame, months: int = 6) -> tuple[DataFrame, float]:
-    """(risk per customer of not buying in the next ``months``, held-out accuracy).
+def churn_scores(lines: DataFrame, months: int = 6) -> tuple[DataFrame, float, float]:
+    """(risk per customer of not buying in the next ``months``, held-out
+    accuracy, held-out accuracy of the training majority class).
 
     Training uses the state ``months`` before the last purchase in the data:
     features from lines before that cutoff, label whether the customer bought
@@ -124,7 +153,7 @@ def churn_scores(lines: DataFrame, months: int = 6) -> tuple[DataFrame, float]:
     )
     assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
-    model = Pipeline(stages=[assembler, scaler, LogisticRegression(maxIter=50, regParam=0.01)])
+    model = tuned_logistic([assembler, scaler])
     train = labelled.filter(~held_out(F.col("customer_id")))
     test = labelled.filter(held_out(F.col("customer_id")))
     fitted = model.fit(train)
@@ -136,18 +165,23 @@ def churn_scores(lines: DataFrame, months: int = 6) -> tuple[DataFrame, float]:
         F.col("recency").cast("int").alias("recency_days"),
         F.col("orders").cast("bigint").alias("orders"),
     )
-    return scored, float(checked) if checked is not None else float("nan")
+    baseline = majority_baseline(train, test)
+    return scored, float(checked) if checked is not None else float("nan"), baseline
 
 
 LATE_HOURS = 168.0
 
 
-def late_delivery_predictions(lines: DataFrame, products_dim: DataFrame, customers_dim: DataFrame) -> tuple[DataFrame, float]:
-    """(held-out predictions of a delivery taking over seven days, held-out accuracy).
+def late_delivery_predictions(
+    lines: DataFrame, products_dim: DataFrame, customers_dim: DataFrame
+) -> tuple[DataFrame, float, float]:
+    """(held-out predictions of a delivery taking over seven days, held-out
+    accuracy, held-out accuracy of the training majority class).
 
     Features: normalised ship mode, product category, customer region, and
     the purchase hour, weekday and month, one-hot encoded for a logistic
-    model. Train and held-out lines are split by order.
+    model whose regularisation is picked on a validation split. Train and
+    held-out lines are split by order.
     """
     timed = lines.filter(F.col("purchase_date").isNotNull() & F.col("delivered_date").isNotNull())
     hours = F.expr("timestampdiff(MICROSECOND, purchase_date, delivered_date)") / 3.6e9
@@ -174,7 +208,7 @@ def late_delivery_predictions(lines: DataFrame, products_dim: DataFrame, custome
         handleInvalid="keep",
     )
     assembler = VectorAssembler(inputCols=[f"_{c}_v" for c in cats], outputCol="features")
-    model = Pipeline(stages=[*indexers, encoder, assembler, LogisticRegression(maxIter=50, regParam=0.001)])
+    model = tuned_logistic([*indexers, encoder, assembler])
     train = data.filter(~held_out(F.col("order_id")))
     test = data.filter(held_out(F.col("order_id")))
     scored = model.fit(train).transform(test)
@@ -186,4 +220,5 @@ def late_delivery_predictions(lines: DataFrame, products_dim: DataFrame, custome
         vector_to_array("probability")[1].alias("late_probability"),
         F.col("prediction").cast("int").alias("predicted_late"),
     )
-    return out, float(accuracy) if accuracy is not None else float("nan")
+    baseline = majority_baseline(train, test)
+    return out, float(accuracy) if accuracy is not None else float("nan"), baseline

@@ -73,13 +73,15 @@ def monthly_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_churn_model(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's risk of not buying in the next six months."""
-    scored, accuracy = models.churn_scores(W.curated_lines(spark, root))
-    return scored.withColumn("model_accuracy", F.lit(accuracy))
+    scored, accuracy, baseline = models.churn_scores(W.curated_lines(spark, root))
+    return scored.withColumn("model_accuracy", F.lit(accuracy)).withColumn("baseline_accuracy", F.lit(baseline))
 
 
 def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out predictions of deliveries taking more than seven days."""
-    predictions, accuracy = models.late_delivery_predictions(
+    predictions, accuracy, baseline = models.late_delivery_predictions(
         W.curated_lines(spark, root), W.dimension(spark, root, S.PRODUCTS), W.dimension(spark, root, S.CUSTOMERS)
     )
-    return predictions.withColumn("model_accuracy", F.lit(accuracy))
+    return predictions.withColumn("model_accuracy", F.lit(accuracy)).withColumn(
+        "baseline_accuracy", F.lit(baseline)
+    )

@@ -103,15 +103,18 @@ def monthly_orders_incremental(previous: DataFrame, lines: DataFrame, changes: D
 
 
 def _customer_rows(lines: DataFrame, customers_dim: DataFrame) -> DataFrame:
-    dim = customers_dim.select("customer_id", "customer_dim_key")
-    joined = lines.select("customer_id", "sales", "purchase_date").join(dim, "customer_id")
-    per_key = joined.groupBy("customer_dim_key").agg(
+    # Aggregate per customer_id before the join: each customer_id maps to one
+    # dimension row, and the map-side combine absorbs a customer with a huge
+    # share of the lines, so the join only sees one row per customer.
+    per_customer = lines.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("sales").cast("decimal(20,2)").alias("amount_spent"),
         F.count("purchase_date").alias("_dated"),
         F.min("purchase_date").alias("_first"),
         F.max("purchase_date").alias("_last"),
     )
+    dim = customers_dim.select("customer_id", "customer_dim_key")
+    per_key = per_customer.join(dim, "customer_id")
     frequency = C.exact_mean_2dp(C.midnights_between("_first", "_last"), F.col("_dated") - 1)
     return per_key.select(
         "customer_dim_key",
@@ -163,13 +166,14 @@ def customer_sales_incremental(
 
 def product_sales(lines: DataFrame, products_dim: DataFrame) -> DataFrame:
     """product_sales_fact: total sales and exact mean quantity per product."""
-    dim = products_dim.select("product_id", "product_dim_key")
-    joined = lines.select("product_id", "sales", "quantity").join(dim, "product_id")
-    per_key = joined.groupBy("product_dim_key").agg(
+    # Aggregate per product_id first (one dimension row per product_id).
+    per_product = lines.groupBy("product_id").agg(
         F.sum("sales").cast("decimal(20,2)").alias("total_sales"),
         F.sum("quantity").alias("_qty"),
         F.count("quantity").alias("_n"),
     )
+    dim = products_dim.select("product_id", "product_dim_key")
+    per_key = per_product.join(dim, "product_id")
     facts = per_key.select(
         "product_dim_key", "total_sales", C.exact_mean_2dp("_qty", "_n").alias("avg_quantity_ordered")
     )

@@ -58,9 +58,13 @@ def landing_violations(landed: DataFrame, spec: S.EntitySpec) -> DataFrame:
 
 
 def missing_members(lines: DataFrame, dim: DataFrame, column: str, rule: str) -> DataFrame:
-    """Curated lines whose ``column`` matches no dimension row (NULL included)."""
-    missing = lines.select(column).join(dim.select(column), column, "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("violations")).select(
+    """Curated lines whose ``column`` matches no dimension row (NULL included).
+
+    Lines are counted per key first, so the anti-join sees one row per key.
+    """
+    per_key = lines.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    missing = per_key.join(dim.select(column), column, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")).select(
         F.lit("curated").alias("zone"), F.lit("orders").alias("entity"), F.lit(rule).alias("rule"), "violations"
     )
 

@@ -27,22 +27,35 @@ def _hours_between(start: str, end: str):
 
 
 def monthly_sales_by_category(lines: DataFrame, products_dim: DataFrame) -> DataFrame:
-    joined = lines.join(products_dim.select("product_id", "category"), "product_id")
-    return joined.groupBy(C.month_start("purchase_date").alias("purchase_month"), "category").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("sales").cast("decimal(20,2)").alias("total_sales"),
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.sum("profit").cast("decimal(20,2)").alias("total_profit"),
+    # Pre-aggregate per (month, product) so the dimension join sees one row
+    # per product and month, then roll up to categories.
+    per_product = lines.groupBy(C.month_start("purchase_date").alias("purchase_month"), "product_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("sales").alias("_sales"),
+        F.sum("quantity").alias("_qty"),
+        F.sum("profit").alias("_profit"),
+    )
+    joined = per_product.join(products_dim.select("product_id", "category"), "product_id")
+    return joined.groupBy("purchase_month", "category").agg(
+        F.sum("_n").alias("line_count"),
+        F.sum("_sales").cast("decimal(20,2)").alias("total_sales"),
+        F.sum("_qty").cast("bigint").alias("total_quantity"),
+        F.sum("_profit").cast("decimal(20,2)").alias("total_profit"),
     )
 
 
 def sales_by_region_segment(lines: DataFrame, customers_dim: DataFrame) -> DataFrame:
+    # One row per customer_id before the join; each maps to one dimension
+    # row, so buyers is a plain count afterwards.
+    per_customer = lines.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("sales").alias("_sales")
+    )
     dim = customers_dim.select("customer_id", "customer_dim_key", "region", "segment")
-    joined = lines.select("customer_id", "sales").join(dim, "customer_id")
+    joined = per_customer.join(dim, "customer_id")
     return joined.groupBy("region", "segment").agg(
-        F.countDistinct("customer_dim_key").alias("buyers"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("sales").cast("decimal(20,2)").alias("total_sales"),
+        F.count(F.lit(1)).alias("buyers"),
+        F.sum("_n").alias("line_count"),
+        F.sum("_sales").cast("decimal(20,2)").alias("total_sales"),
     )
 
 
@@ -145,11 +158,14 @@ def top_customers_by_spend(lines: DataFrame, k: int = 100) -> DataFrame:
 
 
 def discount_band_profitability(lines: DataFrame, products_dim: DataFrame) -> DataFrame:
-    joined = lines.join(products_dim.select("product_id", "category"), "product_id")
+    per_product = lines.groupBy("discount", "product_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("sales").alias("_sales"), F.sum("profit").alias("_profit")
+    )
+    joined = per_product.join(products_dim.select("product_id", "category"), "product_id")
     grouped = joined.groupBy("discount", "category").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("sales").cast("decimal(20,2)").alias("total_sales"),
-        F.sum("profit").cast("decimal(20,2)").alias("total_profit"),
+        F.sum("_n").alias("lines"),
+        F.sum("_sales").cast("decimal(20,2)").alias("total_sales"),
+        F.sum("_profit").cast("decimal(20,2)").alias("total_profit"),
     )
     margin = F.when(
         F.col("total_sales").isNotNull() & (F.col("total_sales") != 0),

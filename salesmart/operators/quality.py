@@ -30,13 +30,27 @@ def duplicate_keys(landed: DataFrame, spec: S.EntitySpec) -> DataFrame:
 
 
 def landing_violations(landed: DataFrame, spec: S.EntitySpec) -> DataFrame:
-    """(zone, entity, rule, violations) for the landing zone of one entity."""
-    # One pass: per rule, the number of rows breaking it on any column.
+    """(zone, entity, rule, violations) for the landing zone of one entity.
+
+    One scan: copies of a record (same source_file and source_row, hence the
+    same content) collapse into one row carrying their count and rule flags;
+    rule counts, exact repeats and duplicate keys all follow from that
+    smaller table.
+    """
     flags = rule_flags(spec)
-    sums = landed.agg(*[F.count(F.when(flag, 1)).alias(rule) for rule, flag in flags.items()])
+    lineage = ["file_time", "source_file", "source_row"]
+    copies = landed.groupBy(*spec.key, *lineage).agg(
+        F.count(F.lit(1)).alias("_c"),
+        *[F.max(flag.cast("int")).alias(f"_r_{rule}") for rule, flag in flags.items()],
+    )
+    sums = copies.agg(
+        *[F.sum(F.col("_c") * F.col(f"_r_{rule}")).alias(rule) for rule in flags],
+        F.sum(F.col("_c") - 1).alias("exact_repeat"),
+    )
+    rules = [*flags, "exact_repeat"]
     by_rule = sums.select(
         F.explode(
-            F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in flags])
+            F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in rules])
         ).alias("r")
     ).select("r.rule", "r.violations")
     # Landed rows whose key also arrives in another file or at another time.
@@ -44,16 +58,12 @@ def landing_violations(landed: DataFrame, spec: S.EntitySpec) -> DataFrame:
     for k in spec.key:
         cond = F.col(k).isNotNull()
         key_ok = cond if key_ok is None else key_ok & cond
-    versions = landed.filter(key_ok).groupBy(*spec.key).agg(
-        F.count(F.lit(1)).alias("_rows"),
+    arrivals = copies.filter(key_ok).groupBy(*spec.key).agg(
+        F.sum("_c").alias("_rows"),
         F.countDistinct("file_time", "source_file").alias("_arrivals"),
     )
-    duplicate = versions.filter(F.col("_arrivals") > 1).agg(F.sum("_rows").alias("violations"))
-    repeats = landed.groupBy("source_file", "source_row").agg((F.count(F.lit(1)) - 1).alias("_extra"))
-    repeat = repeats.agg(F.sum("_extra").alias("violations"))
-    found = by_rule.unionByName(
-        duplicate.select(F.lit("duplicate_key").alias("rule"), "violations")
-    ).unionByName(repeat.select(F.lit("exact_repeat").alias("rule"), "violations"))
+    duplicate = arrivals.filter(F.col("_arrivals") > 1).agg(F.sum("_rows").alias("violations"))
+    found = by_rule.unionByName(duplicate.select(F.lit("duplicate_key").alias("rule"), "violations"))
     return found.select(F.lit("landing").alias("zone"), F.lit(spec.entity).alias("entity"), "rule", "violations")
 
 

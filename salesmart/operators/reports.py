@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import convert as C
 from salesmart.operators.keys import assign_keys, rank_by
+from salesmart.session import checkpoint_dir
 
 # Reference moment for recency scoring.
 RFM_REFERENCE = "2025-01-01 00:00:00"
@@ -99,6 +100,9 @@ def rfm_scores(lines: DataFrame, reference: str = RFM_REFERENCE) -> DataFrame:
     )
     ref = F.lit(reference).cast("timestamp_ntz")
     buyers = buyers.withColumn("recency_days", C.midnights_between("_last", ref).cast("int")).drop("_last")
+    # One stored copy of the buyer table feeds the count and all three ranks.
+    checkpoint_dir(buyers.sparkSession)
+    buyers = buyers.checkpoint(eager=True)
     n = buyers.count()
 
     def score(rank_col: str):

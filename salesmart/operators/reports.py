@@ -339,38 +339,60 @@ def late_arriving_lines(landed: DataFrame, threshold_days: int = 30) -> DataFram
     )
 
 
+def exact_ranks(df: DataFrame, group: str, value: str, targets: dict, bucket_width: float) -> DataFrame:
+    """Exact value at given 1-based ranks of ``value`` within each ``group``.
+
+    ``targets`` maps an output name to a Column of the group row count ``n``
+    giving the wanted rank. Pass one counts rows per (group, bucket of
+    ``bucket_width``) -- a table bounded by the value range, not by the rows --
+    and a running sum over it finds the bucket holding each wanted rank and
+    the rank inside it. Pass two sorts only the rows of those buckets. No
+    global sort and no group ever has to fit in one task; only one bucket
+    per wanted rank does.
+    """
+    bucketed = df.select(group, value, F.floor(F.col(value) / bucket_width).alias("_b"))
+    hist = bucketed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    per_group = Window.partitionBy(group)
+    upto = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("n", F.sum("_c").over(per_group)).withColumn("_upto", F.sum("_c").over(upto))
+    wanted = []
+    for name, rank in targets.items():
+        hit = hist.withColumn("_rank", rank).filter(
+            (F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_c") < F.col("_rank"))
+        )
+        wanted.append(
+            hit.select(group, "_b", "n", F.lit(name).alias("_name"), (F.col("_rank") - (F.col("_upto") - F.col("_c"))).alias("_j"))
+        )
+    picks = wanted[0]
+    for w in wanted[1:]:
+        picks = picks.unionByName(w)
+    rows = bucketed.join(picks.select(group, "_b").distinct(), [group, "_b"], "left_semi")
+    in_bucket = Window.partitionBy(group, "_b").orderBy(value)
+    ranked = rows.withColumn("_j", F.row_number().over(in_bucket))
+    found = ranked.join(picks, [group, "_b", "_j"]).groupBy(group, "n").pivot("_name", list(targets)).agg(F.first(value))
+    return found
+
+
 def landing_latency_by_month(landed: DataFrame) -> DataFrame:
     """Rows, lower median, 99th percentile and maximum landing lag per month.
 
-    Percentiles are exact: rows are numbered in (month, lag) order by the
-    distributed ``assign_keys``, and the rows at positions ceil(p * n) within
-    each month are picked, so no month is gathered into one task.
+    Percentiles are exact (the values at positions ceil(n / 2) and
+    ceil(99 n / 100)), found by ``exact_ranks`` without sorting whole months.
     """
     once = landed.dropDuplicates(["source_file", "source_row"])
     parsed = once.select(
-        "file_time", "source_file", "source_row", C.parse_timestamp("purchase_date").alias("_p")
+        "file_time", C.parse_timestamp("purchase_date").alias("_p")
     ).select(
         C.month_start("file_time").alias("landing_month"),
         _hours_between("_p", "file_time").alias("lag_hours"),
-        "source_file",
-        "source_row",
     ).filter(F.col("lag_hours").isNotNull())
-    numbered = assign_keys(
-        parsed, [F.col("landing_month"), F.col("lag_hours"), F.col("source_file"), F.col("source_row")], "_seq"
-    )
-    months = numbered.groupBy("landing_month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("_seq").alias("_start"),
-        F.max("lag_hours").alias("max_hours"),
-    )
-    at = numbered.join(months, "landing_month").withColumn("_rank", F.col("_seq") - F.col("_start") + 1)
-    # ceil(n / 2) and ceil(99 n / 100) in integer arithmetic.
-    median_at = F.expr("(`rows` + 1) div 2")
-    p99_at = F.expr("(`rows` * 99 + 99) div 100")
-    picked = at.filter((F.col("_rank") == median_at) | (F.col("_rank") == p99_at)).groupBy(
-        "landing_month", "rows", "max_hours"
-    ).agg(
-        F.max(F.when(F.col("_rank") == median_at, F.col("lag_hours"))).alias("median_hours"),
-        F.max(F.when(F.col("_rank") == p99_at, F.col("lag_hours"))).alias("p99_hours"),
-    )
-    return picked.select("landing_month", "rows", "median_hours", "p99_hours", "max_hours")
+    targets = {
+        "median_hours": F.expr("(n + 1) div 2"),
+        "p99_hours": F.expr("(n * 99 + 99) div 100"),
+    }
+    # One-minute buckets.
+    picked = exact_ranks(parsed, "landing_month", "lag_hours", targets, 1.0 / 60)
+    maxima = parsed.groupBy("landing_month").agg(F.max("lag_hours").alias("max_hours"))
+    return picked.join(maxima, "landing_month").select(
+        "landing_month", F.col("n").alias("rows"), "median_hours", "p99_hours", "max_hours"
+    )

@@ -14,7 +14,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import convert as C
@@ -222,3 +222,46 @@ def late_delivery_predictions(
     )
     baseline = majority_baseline(train, test)
     return out, float(accuracy) if accuracy is not None else float("nan"), baseline
+
+
+def segment_recommendations(lines: DataFrame, segments: DataFrame, k: int = 10) -> DataFrame:
+    """Ten products per customer that most buyers of the customer's segment bought.
+
+    Collaborative filtering through segments: products are ranked per
+    segment by how many of its customers bought them (a table bounded by the
+    catalogue per segment). A customer who bought b distinct products can
+    lose at most b of the segment's top products to "already bought", so the
+    exact top ``k`` lies within the segment's first b + k. Each customer
+    therefore gets rank slots 1 .. b + k, joined to the ranking on (segment,
+    rank), which keeps the work linear in the lines without any
+    customer-by-product product.
+    """
+    bought = (
+        lines.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+        .select("customer_id", "product_id")
+        .distinct()
+    )
+    member = segments.select("customer_id", "segment")
+    popularity = bought.join(member, "customer_id").groupBy("segment", "product_id").agg(
+        F.count(F.lit(1)).alias("buyers")
+    )
+    sizes = member.groupBy("segment").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per product a segment bought: bounded by the catalogue.
+    order = Window.partitionBy("segment").orderBy(F.col("buyers").desc(), "product_id")
+    ranked = popularity.withColumn("rank", F.row_number().over(order)).join(sizes, "segment")
+    counts = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_b"))
+    slots = member.join(counts, "customer_id", "left").select(
+        "customer_id",
+        "segment",
+        F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_b"), F.lit(0)).cast("int") + F.lit(k))).alias("rank"),
+    )
+    candidates = slots.join(ranked, ["segment", "rank"]).join(bought, ["customer_id", "product_id"], "left_anti")
+    mine = Window.partitionBy("customer_id").orderBy("rank")
+    top = candidates.withColumn("position", F.row_number().over(mine)).filter(F.col("position") <= k)
+    return top.select(
+        "customer_id",
+        F.col("position").cast("int").alias("rank"),
+        "product_id",
+        (F.col("buyers") / F.col("_size")).cast("double").alias("score"),
+        F.col("segment").cast("int").alias("segment"),
+    )

@@ -85,3 +85,10 @@ def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
     return predictions.withColumn("model_accuracy", F.lit(accuracy)).withColumn(
         "baseline_accuracy", F.lit(baseline)
     )
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products per customer popular in the customer's spending segment and not yet bought."""
+    lines = W.curated_lines(spark, root)
+    segments = models.customer_segments(reports.rfm_scores(lines))
+    return models.segment_recommendations(lines, segments)

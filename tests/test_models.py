@@ -59,3 +59,27 @@ def test_trend_forecast_matches_least_squares(spark, tiny_root, lines):
         for step in range(1, 7):
             want = max(intercept + slope * (ts.max() + step), 0.0)
             assert got[(cat, step)] == pytest.approx(want, abs=0.011)
+
+
+def test_segment_recommendations_match_brute_force(spark, lines):
+    segments = models.customer_segments(reports.rfm_scores(lines), k=4).cache()
+    got = models.segment_recommendations(lines, segments, k=10).collect()
+    seg = {r["customer_id"]: r["segment"] for r in segments.collect()}
+    bought = {}
+    for r in lines.filter("customer_id is not null").select("customer_id", "product_id").distinct().collect():
+        bought.setdefault(r[0], set()).add(r[1])
+    popularity = {}
+    for c, products in bought.items():
+        if c in seg:
+            for p in products:
+                popularity.setdefault(seg[c], {}).setdefault(p, 0)
+                popularity[seg[c]][p] += 1
+    want = {}
+    for c, s in seg.items():
+        ranked = sorted(popularity.get(s, {}).items(), key=lambda kv: (-kv[1], kv[0]))
+        picks = [p for p, _ in ranked if p not in bought.get(c, set())][:10]
+        want[c] = picks
+    have = {}
+    for r in sorted(got, key=lambda r: (r["customer_id"], r["rank"])):
+        have.setdefault(r["customer_id"], []).append(r["product_id"])
+    assert {c: v for c, v in want.items() if v} == have

@@ -65,6 +65,28 @@ def validate_products(spark: SparkSession, root: str) -> DataFrame:
     return curate.violations(read_feed(spark, root, S.PRODUCTS), S.PRODUCTS)
 
 
+# -- typed landing rows -----------------------------------------------------------
+
+
+def _typed(spark: SparkSession, root: str, spec: S.EntitySpec) -> DataFrame:
+    return checked(spark, root, spec).drop("_violations").withColumnRenamed("_valid", "is_valid")
+
+
+def curate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed customer record typed, with whether it passes all rules."""
+    return _typed(spark, root, S.CUSTOMERS)
+
+
+def curate_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed order record typed, with whether it passes all rules."""
+    return _typed(spark, root, S.ORDERS)
+
+
+def curate_products(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed product record typed, with whether it passes all rules."""
+    return _typed(spark, root, S.PRODUCTS)
+
+
 # -- curated zone -------------------------------------------------------------
 
 

@@ -129,8 +129,13 @@ def explode_violations(df: DataFrame, array_col: str, keep: list[str]) -> DataFr
 
 
 def violations(landing: DataFrame, spec: S.EntitySpec) -> DataFrame:
-    """One row per landed record and broken rule: source_file, source_row, column, rule."""
-    listed = landing.select("source_file", "source_row", violation_list(spec).alias("_v"))
+    """One row per landed record and broken rule: source_file, source_row, column, rule.
+
+    A cheap boolean test keeps only records that break something; the list of
+    broken rules is built for those alone.
+    """
+    broken = _any([cond for _, _, cond in _violation_items(spec, _typed)])
+    listed = landing.filter(broken).select("source_file", "source_row", violation_list(spec).alias("_v"))
     return explode_violations(listed, "_v", ["source_file", "source_row"])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import convert as C
-from salesmart.operators.keys import assign_keys, rank_by
+from salesmart.operators.keys import rank_by
 from salesmart.session import checkpoint_dir
 
 # Reference moment for recency scoring.

@@ -22,14 +22,6 @@ def _chunked(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_chunk", F.to_date("purchase_date"))
 
 
-def _same(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def purchase_gaps(lines: DataFrame) -> DataFrame:
     """Each line's previous purchase by the same customer and the gap in days.
 

@@ -1,19 +1,25 @@
-"""Versioned Parquet tables for states that are replaced, not appended.
+"""Versioned Parquet tables that are only ever added to.
 
 Plain Parquet has no row-level MERGE, and overwriting a path that the same
 job reads destroys it. Each new state of a curated table, dimension or fact
-is therefore written to a fresh ``<table>/v=<n>/`` folder; readers take the
-highest version that has Spark's ``_SUCCESS`` marker. A replayed batch finds
-its version already complete and skips the write, which makes replays
-harmless. Listing uses the Hadoop FileSystem of the session, so the same code
+is therefore written to a fresh ``<table>/v=<n>.<attempt>/`` folder and each
+stream batch to ``<table>/batch=<id>.<attempt>/``. A version or batch counts
+once a folder for it carries Spark's ``_SUCCESS`` marker; readers take the
+first complete attempt and ignore the rest. Nothing is ever deleted or
+overwritten: a batch replayed after a failure finds its output complete and
+skips the write, and the leftovers of a failed attempt are simply never
+read. Listing uses the Hadoop FileSystem of the session, so the same code
 works on local disks and on cluster object stores.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
+BATCH_PREFIX = "batch="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -31,26 +37,39 @@ def complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def versions(spark: SparkSession, table: str) -> list[int]:
-    """Complete versions of a table, ascending."""
+def _attempts(spark: SparkSession, table: str, prefix: str) -> dict[int, list[str]]:
+    """Complete attempt folders per number, in name order."""
     fs, hpath = _fs(spark, table)
     if not fs.exists(hpath):
-        return []
-    found = []
+        return {}
+    found: dict[int, list[str]] = {}
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            try:
-                n = int(name[len(VERSION_PREFIX):])
-            except ValueError:
-                continue
-            if complete(spark, f"{table.rstrip('/')}/{name}"):
-                found.append(n)
-    return sorted(found)
+        if not (status.isDirectory() and name.startswith(prefix)):
+            continue
+        try:
+            n = int(name[len(prefix):].split(".", 1)[0])
+        except ValueError:
+            continue
+        path = f"{table.rstrip('/')}/{name}"
+        if complete(spark, path):
+            found.setdefault(n, []).append(path)
+    return {n: sorted(paths) for n, paths in found.items()}
+
+
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """Complete versions of a table, ascending."""
+    return sorted(_attempts(spark, table, VERSION_PREFIX))
 
 
-def version_path(table: str, n: int) -> str:
-    return f"{table.rstrip('/')}/{VERSION_PREFIX}{n}"
+def version_path(spark: SparkSession, table: str, n: int) -> str | None:
+    """Folder of the first complete attempt of version ``n``, or None."""
+    paths = _attempts(spark, table, VERSION_PREFIX).get(n)
+    return paths[0] if paths else None
+
+
+def has_version(spark: SparkSession, table: str, n: int) -> bool:
+    return version_path(spark, table, n) is not None
 
 
 def latest_version(spark: SparkSession, table: str, below: int | None = None) -> int | None:
@@ -60,26 +79,35 @@ def latest_version(spark: SparkSession, table: str, below: int | None = None) ->
 
 
 def read_version(spark: SparkSession, table: str, n: int) -> DataFrame:
-    return spark.read.parquet(version_path(table, n))
+    path = version_path(spark, table, n)
+    if path is None:
+        raise LookupError(f"{table} has no complete version {n}")
+    return spark.read.parquet(path)
+
+
+def _fresh(table: str, prefix: str, n: int) -> str:
+    return f"{table.rstrip('/')}/{prefix}{n}.{uuid.uuid4().hex}"
 
 
 def write_version(df: DataFrame, table: str, n: int) -> bool:
     """Write version ``n`` unless it is already complete; True when written."""
-    spark = df.sparkSession
-    path = version_path(table, n)
-    if complete(spark, path):
+    if has_version(df.sparkSession, table, n):
         return False
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(_fresh(table, VERSION_PREFIX, n))
     return True
 
 
-def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Append a stream batch idempotently: a replay replaces its own folder."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
+def append_batch(df: DataFrame, table: str, batch_id: int) -> bool:
+    """Add a stream batch unless it is already complete; True when written."""
+    if _attempts(df.sparkSession, table, BATCH_PREFIX).get(batch_id):
+        return False
+    df.write.mode("errorifexists").parquet(_fresh(table, BATCH_PREFIX, batch_id))
+    return True
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All appended batches of a table (empty with ``schema`` when none yet)."""
-    if not exists(spark, table):
+    """The first complete attempt of every batch (empty with ``schema`` when none)."""
+    paths = [p[0] for _, p in sorted(_attempts(spark, table, BATCH_PREFIX).items())]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).drop("batch")
+    return spark.read.parquet(*paths)

@@ -77,6 +77,21 @@ def assign_keys(
     return numbered.drop("_part", "_pos", "_offset")
 
 
+def unique_keys(df: DataFrame, by: list[str], name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: a unique, repeatable long per row, not dense.
+
+    Rows are hash-partitioned by ``by`` (a unique key) into a fixed number of
+    partitions and sorted by it, so a recomputed task rebuilds exactly the
+    same partition in the same order, and the partition id plus position
+    (``monotonically_increasing_id``) identifies each row. One shuffle, no
+    sample and no checkpoint -- the choice for surrogate keys of large tables
+    where only uniqueness and stability matter.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartition(n, *by).sortWithinPartitions(*by)
+    return placed.withColumn(name, F.monotonically_increasing_id() + F.lit(1))
+
+
 def rank_by(df: DataFrame, value: str, name: str, descending: bool = False) -> DataFrame:
     """SQL ``rank()`` over all rows by one column: ties share the lowest rank.
 

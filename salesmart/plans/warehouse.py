@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart import specs as S
 from salesmart.operators import curate, facts, timeline
-from salesmart.operators.keys import assign_keys
+from salesmart.operators.keys import assign_keys, unique_keys
 from salesmart.sources.tables import read_feed, read_removals
 
 # The day of the initial bulk files, loaded before any daily batch.
@@ -27,10 +27,15 @@ def checked(spark: SparkSession, root: str, spec: S.EntitySpec) -> DataFrame:
 
 
 def curated(checked_rows: DataFrame, spec: S.EntitySpec) -> DataFrame:
-    """Curated table with a surrogate key numbered in (first day, key) order."""
+    """Curated table with a unique surrogate key per business key.
+
+    Only uniqueness and stability matter for curated keys, so they come from
+    ``unique_keys`` (one shuffle) rather than dense numbering, which would
+    checkpoint the whole table. The incremental pipeline continues from the
+    highest key issued when later batches add keys.
+    """
     state = curate.curated_state(checked_rows, spec)
-    order = [F.to_date("first_time"), *[F.col(k) for k in spec.key]]
-    keyed = assign_keys(state, order, spec.surrogate_key)
+    keyed = unique_keys(state, list(spec.key), spec.surrogate_key)
     return keyed.select(spec.surrogate_key, *spec.names)
 
 

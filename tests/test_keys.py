@@ -33,3 +33,11 @@ def test_rank_by_matches_rank_with_ties_and_nulls(spark, path):
         assert sorted(map(tuple, got.select("i", "v", "r").collect())) == sorted(
             map(tuple, want.select("i", "v", "r").collect())
         )
+
+
+def test_unique_keys_are_unique_and_repeatable(spark):
+    df = spark.range(0, 3000).select((F.col("id") * 37 % 3001).cast("string").alias("k"))
+    first = {r["k"]: r["pk"] for r in keys.unique_keys(df, ["k"], "pk", partitions=5).collect()}
+    again = {r["k"]: r["pk"] for r in keys.unique_keys(df.orderBy(F.desc("k")), ["k"], "pk", partitions=5).collect()}
+    assert len(set(first.values())) == len(first) == 3000
+    assert first == again

@@ -322,7 +322,8 @@ def profit_outlier_lines(lines: DataFrame, products_dim: DataFrame, threshold: f
 
 def late_arriving_lines(landed: DataFrame, threshold_days: int = 30) -> DataFrame:
     """Landed order rows that arrived more than ``threshold_days`` after purchase."""
-    once = landed.dropDuplicates(["source_file", "source_row"])
+    needed = landed.select("source_file", "source_row", "order_id", "product_id", "file_time", "purchase_date")
+    once = needed.dropDuplicates(["source_file", "source_row"])
     parsed = once.select(
         "source_file", "source_row", "order_id", "product_id", "file_time",
         C.parse_timestamp("purchase_date").alias("_p"),
@@ -343,7 +344,7 @@ def exact_ranks(df: DataFrame, group: str, value: str, targets: dict, bucket_wid
     """Exact value at given 1-based ranks of ``value`` within each ``group``.
 
     ``targets`` maps an output name to a Column of the group row count ``n``
-    giving the wanted rank. Pass one counts rows per (group, bucket of
+    giving the wanted rank. The result also carries ``n`` and ``max_value``. Pass one counts rows per (group, bucket of
     ``bucket_width``) -- a table bounded by the value range, not by the rows --
     and a running sum over it finds the bucket holding each wanted rank and
     the rank inside it. Pass two sorts only the rows of those buckets. No
@@ -351,17 +352,24 @@ def exact_ranks(df: DataFrame, group: str, value: str, targets: dict, bucket_wid
     per wanted rank does.
     """
     bucketed = df.select(group, value, F.floor(F.col(value) / bucket_width).alias("_b"))
-    hist = bucketed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    hist = bucketed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_c"), F.max(value).alias("_top"))
     per_group = Window.partitionBy(group)
     upto = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("n", F.sum("_c").over(per_group)).withColumn("_upto", F.sum("_c").over(upto))
+    hist = (
+        hist.withColumn("n", F.sum("_c").over(per_group))
+        .withColumn("max_value", F.max("_top").over(per_group))
+        .withColumn("_upto", F.sum("_c").over(upto))
+    )
     wanted = []
     for name, rank in targets.items():
         hit = hist.withColumn("_rank", rank).filter(
             (F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_c") < F.col("_rank"))
         )
         wanted.append(
-            hit.select(group, "_b", "n", F.lit(name).alias("_name"), (F.col("_rank") - (F.col("_upto") - F.col("_c"))).alias("_j"))
+            hit.select(
+                group, "_b", "n", "max_value", F.lit(name).alias("_name"),
+                (F.col("_rank") - (F.col("_upto") - F.col("_c"))).alias("_j"),
+            )
         )
     picks = wanted[0]
     for w in wanted[1:]:
@@ -369,17 +377,20 @@ def exact_ranks(df: DataFrame, group: str, value: str, targets: dict, bucket_wid
     rows = bucketed.join(picks.select(group, "_b").distinct(), [group, "_b"], "left_semi")
     in_bucket = Window.partitionBy(group, "_b").orderBy(value)
     ranked = rows.withColumn("_j", F.row_number().over(in_bucket))
-    found = ranked.join(picks, [group, "_b", "_j"]).groupBy(group, "n").pivot("_name", list(targets)).agg(F.first(value))
-    return found
+    found = ranked.join(picks, [group, "_b", "_j"]).groupBy(group, "n", "max_value")
+    return found.pivot("_name", list(targets)).agg(F.first(value))
 
 
 def landing_latency_by_month(landed: DataFrame) -> DataFrame:
     """Rows, lower median, 99th percentile and maximum landing lag per month.
 
     Percentiles are exact (the values at positions ceil(n / 2) and
-    ceil(99 n / 100)), found by ``exact_ranks`` without sorting whole months.
+    ceil(99 n / 100)), found by ``exact_ranks`` without sorting whole months;
+    the maximum comes from the same bucket histogram.
     """
-    once = landed.dropDuplicates(["source_file", "source_row"])
+    # Copies share (source_file, source_row); keep only the columns needed.
+    needed = landed.select("source_file", "source_row", "file_time", "purchase_date")
+    once = needed.dropDuplicates(["source_file", "source_row"])
     parsed = once.select(
         "file_time", C.parse_timestamp("purchase_date").alias("_p")
     ).select(
@@ -392,7 +403,6 @@ def landing_latency_by_month(landed: DataFrame) -> DataFrame:
     }
     # One-minute buckets.
     picked = exact_ranks(parsed, "landing_month", "lag_hours", targets, 1.0 / 60)
-    maxima = parsed.groupBy("landing_month").agg(F.max("lag_hours").alias("max_hours"))
-    return picked.join(maxima, "landing_month").select(
-        "landing_month", F.col("n").alias("rows"), "median_hours", "p99_hours", "max_hours"
+    return picked.select(
+        "landing_month", F.col("n").alias("rows"), "median_hours", "p99_hours", F.col("max_value").alias("max_hours")
     )

@@ -164,8 +164,7 @@ def customer_sales_incremental(
     return _number_customers(kept.unionByName(fresh))
 
 
-def product_sales(lines: DataFrame, products_dim: DataFrame) -> DataFrame:
-    """product_sales_fact: total sales and exact mean quantity per product."""
+def _product_rows(lines: DataFrame, products_dim: DataFrame) -> DataFrame:
     # Aggregate per product_id first (one dimension row per product_id).
     per_product = lines.groupBy("product_id").agg(
         F.sum("sales").cast("decimal(20,2)").alias("total_sales"),
@@ -174,8 +173,32 @@ def product_sales(lines: DataFrame, products_dim: DataFrame) -> DataFrame:
     )
     dim = products_dim.select("product_id", "product_dim_key")
     per_key = per_product.join(dim, "product_id")
-    facts = per_key.select(
+    return per_key.select(
         "product_dim_key", "total_sales", C.exact_mean_2dp("_qty", "_n").alias("avg_quantity_ordered")
     )
-    keyed = assign_keys(facts, [F.col("product_dim_key")], "product_sales_fact_key")
-    return keyed.select("product_sales_fact_key", "product_dim_key", "total_sales", "avg_quantity_ordered")
+
+
+PRODUCT_COLUMNS = ["product_sales_fact_key", "product_dim_key", "total_sales", "avg_quantity_ordered"]
+
+
+def _number_products(rows: DataFrame) -> DataFrame:
+    keyed = assign_keys(rows, [F.col("product_dim_key")], "product_sales_fact_key")
+    return keyed.select(*PRODUCT_COLUMNS)
+
+
+def product_sales_incremental(
+    previous: DataFrame, lines: DataFrame, products_dim: DataFrame, touched: DataFrame
+) -> DataFrame:
+    """The product fact after changes, recomputing only ``touched`` product_ids."""
+    ids = touched.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
+    dim_touched = products_dim.join(ids, "product_id", "left_semi")
+    kept = previous.join(dim_touched.select("product_dim_key"), "product_dim_key", "left_anti").drop(
+        "product_sales_fact_key"
+    )
+    fresh = _product_rows(lines.join(ids, "product_id", "left_semi"), dim_touched)
+    return _number_products(kept.unionByName(fresh))
+
+
+def product_sales(lines: DataFrame, products_dim: DataFrame) -> DataFrame:
+    """product_sales_fact: total sales and exact mean quantity per product."""
+    return _number_products(_product_rows(lines, products_dim))

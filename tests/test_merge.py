@@ -137,3 +137,29 @@ def test_apply_changes_table(spark):
     assert (out["B"]["active_flag"], out["B"]["updated_timestamp"]) == ("N", now)
     assert (out["C"]["product_name"], out["C"]["active_flag"]) == ("c", "N")
     assert (out["D"]["product_dim_key"], out["D"]["added_timestamp"], out["D"]["active_flag"]) == (4, now, "Y")
+
+
+def test_incremental_refresh_equals_full_recompute(spark, tiny_root, scratch_dir):
+    from salesmart import storage
+    from salesmart.operators import facts
+    from salesmart.sources.tables import read_feed
+
+    wh = Warehouse(spark, scratch_dir, incremental_facts=True)
+    cut = F.lit("2022-01-01 00:00:00").cast("timestamp_ntz")
+    for version, keep in ((1, F.col("file_time") < cut), (2, F.col("file_time") >= cut)):
+        for spec in (S.CUSTOMERS, S.PRODUCTS, S.ORDERS):
+            wh.upsert(spec, read_feed(spark, tiny_root, spec).filter(keep), version)
+        for spec in (S.CUSTOMERS, S.PRODUCTS):
+            wh.sync_dimension(spec, dt.datetime(2030, 1, version))
+        assert wh.refresh_facts()
+    assert not wh.refresh_facts()
+    lines = wh.curated(S.ORDERS).drop(merge.ARRIVAL_COL)
+    full = {
+        "orders_fact": facts.monthly_orders(lines),
+        "customer_sales_fact": facts.customer_sales(lines, wh.dimension(S.CUSTOMERS)),
+        "product_sales_fact": facts.product_sales(lines, wh.dimension(S.PRODUCTS)),
+    }
+    for name, df in full.items():
+        got = sorted((tuple(r) for r in wh.fact(name).collect()), key=repr)
+        assert got == sorted((tuple(r) for r in df.collect()), key=repr), name
+    assert storage.latest_version(spark, wh.fact_path("orders_fact")) == 1

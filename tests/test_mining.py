@@ -105,3 +105,20 @@ def test_estimates_within_bounds(spark, lines):
     errors = [abs(est[m] - truth[m]) / truth[m] for m in truth]
     assert max(errors) <= 0.10
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_sampled_monthly_sales(lines):
+    dated = lines.filter(F.col("purchase_date").isNotNull())
+    exact = {
+        r[0]: float(r[1] or 0)
+        for r in dated.groupBy(F.trunc(F.to_date("purchase_date"), "month")).agg(F.sum("sales")).collect()
+    }
+    # Sampling everything gives the exact totals with no error.
+    full = {r["purchase_month"]: r for r in approx.sampled_monthly_sales(lines, fraction=1.0).collect()}
+    assert {m: float(r["estimated_sales"]) for m, r in full.items()} == pytest.approx(exact, abs=0.01)
+    assert all(r["standard_error"] == 0 for r in full.values())
+    # Summed over all months the estimate lies within three combined standard errors.
+    est = approx.sampled_monthly_sales(lines, fraction=0.3).collect()
+    total = sum(float(r["estimated_sales"]) for r in est)
+    error = sum(r["standard_error"] ** 2 for r in est) ** 0.5
+    assert abs(total - sum(exact.values())) <= 3 * error

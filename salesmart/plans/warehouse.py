@@ -156,6 +156,23 @@ def products_dim_sync(spark: SparkSession, root: str) -> DataFrame:
     return dimension(spark, root, S.PRODUCTS)
 
 
+# Moment at which the audit view of the customer dimension is rebuilt.
+CUSTOMERS_DIM_AS_OF = "2022-07-01 00:00:00"
+
+
+def dimension_as_of(spark: SparkSession, root: str, spec: S.EntitySpec, as_of: str) -> DataFrame:
+    """A dimension as it stood at ``as_of``: only daily batches applied before it count."""
+    applied = changes(spark, root, spec).filter(
+        timeline.next_midnight(F.col("day")) <= F.lit(as_of).cast("timestamp_ntz")
+    )
+    return timeline.dimension_state(applied, spec)
+
+
+def customers_dim_as_of(spark: SparkSession, root: str, as_of: str = CUSTOMERS_DIM_AS_OF) -> DataFrame:
+    """The customer dimension as it stood at ``as_of``, for audits of facts built then."""
+    return dimension_as_of(spark, root, S.CUSTOMERS, as_of)
+
+
 def customer_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """Net daily changes of the curated customers, as tagged change rows."""
     return timeline.change_feed(changes(spark, root, S.CUSTOMERS), S.CUSTOMERS)

@@ -126,3 +126,14 @@ def test_removal_then_return_stays_inactive(spark):
         (2, "Lamp v2", dt.datetime(2020, 1, 7)),
         (3, "Lamp v3", None),
     ]
+
+
+def test_dimension_as_of(spark, tiny_root):
+    from salesmart.plans import warehouse as W
+
+    first = sorted(tuple(r) for r in W.customers_dim_as_of(spark, tiny_root, "2019-01-02 00:00:00").collect())
+    load = sorted(tuple(r) for r in W.customers_dim_load(spark, tiny_root).collect())
+    assert first == load
+    final = sorted((tuple(r) for r in W.customers_dim_as_of(spark, tiny_root, "2100-01-01 00:00:00").collect()), key=repr)
+    synced = sorted((tuple(r) for r in W.customers_dim_sync(spark, tiny_root).collect()), key=repr)
+    assert final == synced

@@ -156,7 +156,7 @@ def products_dim_sync(spark: SparkSession, root: str) -> DataFrame:
     return dimension(spark, root, S.PRODUCTS)
 
 
-# Moment at which the audit view of the customer dimension is rebuilt.
+# Moment at which the audit views of the dimensions are rebuilt.
 CUSTOMERS_DIM_AS_OF = "2022-07-01 00:00:00"
 
 
@@ -173,6 +173,11 @@ def customers_dim_as_of(spark: SparkSession, root: str, as_of: str = CUSTOMERS_D
     return dimension_as_of(spark, root, S.CUSTOMERS, as_of)
 
 
+def products_dim_as_of(spark: SparkSession, root: str, as_of: str = CUSTOMERS_DIM_AS_OF) -> DataFrame:
+    """The product dimension as it stood at ``as_of``, for audits of facts built then."""
+    return dimension_as_of(spark, root, S.PRODUCTS, as_of)
+
+
 def customer_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """Net daily changes of the curated customers, as tagged change rows."""
     return timeline.change_feed(changes(spark, root, S.CUSTOMERS), S.CUSTOMERS)

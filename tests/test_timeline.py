@@ -137,3 +137,10 @@ def test_dimension_as_of(spark, tiny_root):
     final = sorted((tuple(r) for r in W.customers_dim_as_of(spark, tiny_root, "2100-01-01 00:00:00").collect()), key=repr)
     synced = sorted((tuple(r) for r in W.customers_dim_sync(spark, tiny_root).collect()), key=repr)
     assert final == synced
+
+
+def test_product_dimension_as_of_first_day(spark, tiny_root):
+    from salesmart.plans import warehouse as W
+
+    first = sorted(tuple(r) for r in W.products_dim_as_of(spark, tiny_root, "2019-01-02 00:00:00").collect())
+    assert first == sorted(tuple(r) for r in W.products_dim_load(spark, tiny_root).collect())

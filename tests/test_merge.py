@@ -163,3 +163,19 @@ def test_incremental_refresh_equals_full_recompute(spark, tiny_root, scratch_dir
         got = sorted((tuple(r) for r in wh.fact(name).collect()), key=repr)
         assert got == sorted((tuple(r) for r in df.collect()), key=repr), name
     assert storage.latest_version(spark, wh.fact_path("orders_fact")) == 1
+
+
+def test_removed_key_returns_with_a_fresh_key(spark, landed, scratch_dir):
+    spec = S.PRODUCTS
+    wh = Warehouse(spark, scratch_dir)
+    wh.upsert(spec, landed.filter(F.dayofmonth("file_time") == 1), 2)
+    keys = {r["product_id"]: r["product_pk"] for r in wh.curated(spec).collect()}
+    gone = spark.createDataFrame([("P-2",)], "business_key string")
+    assert wh.remove(spec, gone, 3).written
+    assert "P-2" not in {r["product_id"] for r in wh.curated(spec).collect()}
+    # Replaying the removal finds version 3 complete and writes nothing.
+    assert not wh.remove(spec, gone, 3).written
+    wh.upsert(spec, landed.filter(F.dayofmonth("file_time") == 4), 4)
+    back = {r["product_id"]: r["product_pk"] for r in wh.curated(spec).collect()}
+    assert back["P-2"] > max(keys.values())
+    assert back["P-1"] == keys["P-1"]

@@ -28,33 +28,51 @@ def star_links(records: DataFrame, node: str, key: Column) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    Min-label propagation over undirected edges until no label changes;
-    each round's labels are checkpointed, and the loop ends after at most
-    ``max_iterations`` rounds (the component diameter bounds the rounds).
+    Randomised contraction: each round, every node joins the neighbour (or
+    itself) with the smallest hash, and the edges are rewritten between the
+    chosen nodes until none is left. The hash changes with the round, so the
+    nodes still linked shrink by a constant factor on any graph, long chains
+    included, and the number of rounds grows with the logarithm of their
+    number. ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst``. Null ids
+    and links to them are ignored; a node without links is its own component.
     """
     checkpoint_dir(nodes.sparkSession)
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = nodes.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_iterations):
-        offered = (
-            both.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy("dst")
-            .agg(F.min("label").alias("_offer"))
+    links = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
+    links = _both_ways(links).checkpoint(eager=True)
+    steps = []
+    while not links.isEmpty():
+        seed = F.lit(len(steps))
+        chosen = links.groupBy("src").agg(
+            F.min(F.struct(F.xxhash64("dst", seed).alias("h"), F.col("dst").alias("v"))).alias("near")
         )
-        updated = labels.join(offered, labels["id"] == offered["dst"], "left").select(
-            "id",
-            F.col("label").alias("_old"),
-            F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
-        ).checkpoint(eager=True)
-        changed = updated.filter(F.col("label") != F.col("_old")).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
-    return labels
+        own = F.struct(F.xxhash64("src", seed).alias("h"), F.col("src").alias("v"))
+        chosen = chosen.select(F.col("src").alias("v"), F.least(own, "near")["v"].alias("to")).checkpoint(eager=True)
+        steps.append(chosen)
+        links = (
+            links.join(chosen.select(F.col("v").alias("src"), F.col("to").alias("a")), "src")
+            .join(chosen.select(F.col("v").alias("dst"), F.col("to").alias("b")), "dst")
+            .filter(F.col("a") != F.col("b"))
+            .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+            .distinct()
+            .checkpoint(eager=True)
+        )
+    ids = nodes.select("id").filter(F.col("id").isNotNull()).distinct()
+    if not steps:
+        return ids.select("id", F.col("id").alias("label"))
+    roots = steps.pop()
+    while steps:
+        later = roots.select(F.col("v").alias("to"), F.col("to").alias("root"))
+        roots = steps.pop().join(later, "to", "left").select("v", F.coalesce("root", "to").alias("to"))
+    smallest = roots.groupBy("to").agg(F.min("v").alias("label"))
+    found = roots.join(smallest, "to").select(F.col("v").alias("id"), "label")
+    return ids.join(found, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:

@@ -122,3 +122,11 @@ def test_sampled_monthly_sales(lines):
     total = sum(float(r["estimated_sales"]) for r in est)
     error = sum(r["standard_error"] ** 2 for r in est) ** 0.5
     assert abs(total - sum(exact.values())) <= 3 * error
+
+
+def test_long_chain_is_one_component(spark):
+    n = 300
+    nodes = spark.range(n + 2)
+    edges = spark.range(n).selectExpr("id as src", "id + 1 as dst")
+    got = dict(graph.connected_components(nodes, edges).collect())
+    assert got == {i: 0 if i <= n else i for i in range(n + 2)}

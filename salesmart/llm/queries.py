@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, simhash, token_files, toxicity
+from salesmart.llm import bpe, language_model, repeats, simhash, token_files, toxicity
 from salesmart.session import checkpoint_dir
 from salesmart.sources.tables import read_table
 
@@ -61,3 +61,16 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/tokens-{uuid.uuid4()}"
     token_files.write_tokens(read_table(spark, root, "documents", ["doc_id", "text"]), path, definition, end=1)
     return token_files.token_index(spark, path)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probabilities of all documents by a bigram model; every seventh is held out of it."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    scored = language_model.score_texts(docs, _fold("doc_id", 7) != 2)
+    return scored.drop("text").withColumn("held_out", _fold("doc_id", 7) == 2)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one has, as counts and a digest."""
+    cut = repeats.drop_repeats(read_table(spark, root, "documents", ["doc_id", "text"]))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

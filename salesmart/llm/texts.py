@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: What separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
-BLANKS = r"[\x20\x09-\x0D]+"
+#: What separates words beside the blank: tab, line feed, vertical tab, form feed, carriage return.
+BLANKS = r"[\x09-\x0D]"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -28,8 +28,8 @@ def filled(text: str | Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The words of a non-null text, in order."""
-    return F.array_remove(F.split(text, BLANKS), "")
+    """The words of a non-null text, in order. Splitting at one character costs far less than at a pattern."""
+    return F.array_remove(F.split(F.regexp_replace(text, BLANKS, " "), " "), "")
 
 
 def map_texts(

@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.logistic import fit_logistic
 from salesmart.llm.texts import map_texts
 
 #: Bytes of a window, and by how many the next one overlaps it.
@@ -131,14 +132,7 @@ def fit(toxic: list[str], ordinary: list[str], toxic_share: float) -> ToxicityMo
     y = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])
     # Each class weighs as much as it does among all labelled texts.
     weight = np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean()))
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-    x, beta = np.column_stack((np.ones(len(x)), (x - mean) / scale)), np.array([base_odds, 0, 0, 0, 0])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        ridge = np.diag([0.0, 1, 1, 1, 1])
-        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + ridge + 1e-9 * np.eye(5), x.T @ (weight * (y - p)) - ridge @ beta)
-        beta = beta + np.clip(step, -2, 2)
-    return ToxicityModel(model.toxic, model.ordinary, mean, scale, beta)
+    return ToxicityModel(model.toxic, model.ordinary, *fit_logistic(x, y, weight))
 
 
 def fit_from(

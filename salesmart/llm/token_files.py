@@ -8,6 +8,7 @@ filter on ``doc_id`` skips files, stripes and row groups by this metadata.
 from __future__ import annotations
 
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 
 from salesmart.llm.texts import filled
 
-#: Words and letter runs that a task remembers with their ids; beyond it the memory starts anew.
+#: Words and letter runs that a worker remembers with their ids; beyond it the memory starts anew.
 REMEMBERED = 250_000
 
 
@@ -73,6 +74,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(definition)
+
+
 def write_tokens(
     df: DataFrame, path: str, definition: str, end: int, doc_id: str = "doc_id", text: str = "text", files: int | None = None
 ) -> None:
@@ -90,7 +97,7 @@ def write_tokens(
     )
 
     def encode(batches):
-        encoder, before, tail = WordEncoder(shared.value), 0, np.array([end], "<u4").tobytes()
+        encoder, before, tail = worker_encoder(shared.value), 0, np.array([end], "<u4").tobytes()
         for batch in batches:
             coded = [x + tail for x in encoder.encode(batch.column("text").to_pylist())]
             counts = np.fromiter(map(len, coded), np.int64, len(coded)) // 4

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal notation: optional sign, digits, optional fraction.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Month/day/year hour:minute, one or two digits for month, day and hour.
 TIMESTAMP_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
 TIMESTAMP_FORMAT = "M/d/yyyy H:mm"
@@ -85,6 +85,8 @@ def exact_mean_2dp(total, count) -> Column:
     total = _col(total).cast("bigint")
     count = _col(count).cast("bigint")
     magnitude = (F.abs(total) * 200 + count).cast("decimal(38,0)")
-    hundredths = F.floor(magnitude / (count * 2).cast("decimal(38,0)")).cast("bigint")
+    double = (count * 2).cast("decimal(38,0)")
+    # Decimal division rounds its quotient, so take the remainder off first.
+    hundredths = ((magnitude - magnitude % double) / double).cast("bigint")
     signed = F.when(total < 0, -hundredths).otherwise(hundredths)
     return F.when(count > 0, (signed.cast("decimal(20,0)") / F.lit(100)).cast("decimal(7,2)"))

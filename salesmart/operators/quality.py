@@ -19,13 +19,13 @@ def duplicate_keys(landed: DataFrame, spec: S.EntitySpec) -> DataFrame:
     for k in spec.key:
         keyed = keyed.filter(F.col(k).isNotNull())
     key_text = F.concat_ws("|", *spec.key) if len(spec.key) > 1 else F.col(spec.key[0])
-    grouped = keyed.groupBy(key_text.alias("key")).agg(
+    grouped = keyed.groupBy(*spec.key).agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct(F.struct(*spec.names)).alias("versions"),
         F.countDistinct("source_file").alias("files"),
     )
     return grouped.filter(F.col("copies") >= 2).select(
-        F.lit(spec.entity).alias("entity"), "key", "copies", "versions", "files"
+        F.lit(spec.entity).alias("entity"), key_text.alias("key"), "copies", "versions", "files"
     )
 
 

@@ -61,3 +61,13 @@ def test_exact_mean_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame(rows, "s long, n long")
     got = [r[0] for r in df.select(C.exact_mean_2dp("s", "n")).collect()]
     assert got == [Decimal("1.50"), Decimal("0.01"), Decimal("1.01"), Decimal("0.50"), Decimal("-1.50"), None]
+
+
+def test_exact_mean_of_many_rows(spark):
+    df = spark.createDataFrame([(10_000, 2_000_001), (10_001, 2_000_000)], "s long, n long")
+    assert [str(r[0]) for r in df.select(C.exact_mean_2dp("s", "n")).collect()] == ["0.00", "0.01"]
+
+
+def test_trailing_line_break_is_no_number(spark):
+    df = spark.createDataFrame([("12",), ("12\n",)], "c string")
+    assert [r[0] for r in df.select(C.to_whole("c")).collect()] == [12, None]

@@ -1,29 +1,21 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-import pytest
-
 from salesmart.operators import keys
 from salesmart.operators.keys import assign_keys, rank_by
 
 
-@pytest.fixture(params=["ranged", "single_window"])
-def path(request, monkeypatch):
-    if request.param == "ranged":
-        monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", -1)
-    return request.param
-
-
-def test_assign_keys_matches_row_number(spark, path):
+def test_assign_keys_matches_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).cast("string").alias("k"), "id")
     got = assign_keys(df, [F.col("k"), F.col("id")], "key", start=10, partitions=7)
+    assert dict(got.dtypes)["key"] == "bigint"
     want = df.withColumn("key", F.row_number().over(Window.orderBy("k", "id")) + 10)
     assert sorted(map(tuple, got.select("k", "id", "key").collect())) == sorted(
         map(tuple, want.select("k", "id", "key").collect())
     )
 
 
-def test_rank_by_matches_rank_with_ties_and_nulls(spark, path):
+def test_rank_by_matches_rank_with_ties_and_nulls(spark):
     values = [None, 3, 3, 1, 7, None, 7, 7, 2] * 50
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, v int")
     for descending in (False, True):

@@ -179,3 +179,14 @@ def test_removed_key_returns_with_a_fresh_key(spark, landed, scratch_dir):
     back = {r["product_id"]: r["product_pk"] for r in wh.curated(spec).collect()}
     assert back["P-2"] > max(keys.values())
     assert back["P-1"] == keys["P-1"]
+
+
+def test_removal_spares_keys_that_landed_later(spark):
+    state = spark.sql(
+        "select id as customer_id, named_struct('file_time', cast(t as timestamp_ntz)) as _arrival from values "
+        "('a', '2020-01-01 10:00:00'), ('b', '2020-01-02 10:00:00'), ('c', '2020-01-01 23:00:00') as v(id, t)"
+    )
+    keys = spark.sql(
+        "select k as business_key, timestamp_ntz'2020-01-01 12:00:00' as removed_at from values ('a'), ('b'), ('c'), ('d') as v(k)"
+    )
+    assert [r.customer_id for r in merge.remove_keys(state, keys, S.CUSTOMERS).collect()] == ["b"]

@@ -11,10 +11,6 @@ different ranges. The ranged rows, with their range id and position, are
 therefore checkpointed once and both the counts and the numbering read that
 copy. The input is checkpointed first as well, so the range sample and the
 shuffle read a stored copy instead of computing the input twice.
-
-When the checked row count is at most ``SINGLE_TASK_ROWS``, one ordered
-window over the stored input is cheaper than ranging it and is bounded by
-that check.
 """
 
 from __future__ import annotations

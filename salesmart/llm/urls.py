@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import checkpoint_dir
+
 #: Path segments that are looked at; deeper ones count as one.
 DEPTH = 4
 #: A segment with fewer pages than this under its parent is taken for a variable.
@@ -50,15 +52,17 @@ def rejected_templates(pages: DataFrame) -> DataFrame:
     that of its siblings is merged with them. Shares are smoothed towards the
     host's, and these towards that of all pages.
     """
+    checkpoint_dir(pages.sparkSession)
     sums = [F.sum(c).alias(c) for c in ("n", "known", "bad")]
     tree = pages.groupBy("host", "parts").agg(F.count("*").alias("n"), F.count("bad").alias("known"), F.sum(F.coalesce("bad", F.lit(0))).alias("bad"))
-    tree = tree.withColumn("shape", F.col("parts"))
+    # Each step joins the tree with sums over itself; without stored copies the plan would double every time.
+    tree = tree.withColumn("shape", F.col("parts")).checkpoint()
     for depth in range(DEPTH):
         branch = F.slice("shape", 1, depth + 1)
         sizes = tree.filter(F.size("shape") > depth).groupBy("host", branch.alias("branch")).agg(F.sum("n").alias("pages"))
         rare = sizes.filter(F.col("pages") < BRANCH_PAGES).select("host", "branch", F.lit(True).alias("rare"))
         tree = tree.withColumn("branch", branch).join(rare, ["host", "branch"], "left")
-        tree = tree.withColumn("shape", F.when(F.col("rare") & (F.size("shape") > depth), _replaced(F.col("shape"), F.lit(depth))).otherwise(F.col("shape"))).drop("rare", "branch")
+        tree = tree.withColumn("shape", F.when(F.col("rare") & (F.size("shape") > depth), _replaced(F.col("shape"), F.lit(depth))).otherwise(F.col("shape"))).drop("rare", "branch").checkpoint()
     # The last literal segment tells a branch from its siblings.
     last = F.size("shape") - F.array_position(F.transform(F.reverse("shape"), lambda s: s != "*"), True)
     tree = tree.withColumn("above", _replaced(F.col("shape"), last))
@@ -66,7 +70,7 @@ def rejected_templates(pages: DataFrame) -> DataFrame:
     above = shapes.groupBy("host", "above").agg(F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
     share = F.col("all_bad") / F.greatest("all_known", F.lit(1))
     apart = F.abs(F.col("bad") - F.col("known") * share) > 1.96 * F.sqrt(F.col("known") * share * (1 - share))
-    merged = shapes.join(above, ["host", "above"]).select("host", "shape", F.when(apart, F.col("shape")).otherwise(F.col("above")).alias("template"), "known", "bad")
+    merged = shapes.join(above, ["host", "above"]).select("host", "shape", F.when(apart, F.col("shape")).otherwise(F.col("above")).alias("template"), "known", "bad").checkpoint()
     templates = merged.groupBy("host", "template").agg(F.sum("known").alias("known"), F.sum("bad").alias("bad"))
     hosts = templates.groupBy("host").agg(F.sum("known").alias("host_known"), F.sum("bad").alias("host_bad"))
     total = hosts.agg(F.sum("host_known").alias("k"), F.sum("host_bad").alias("b")).first()

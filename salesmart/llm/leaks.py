@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.texts import filled, let
@@ -58,38 +58,56 @@ def template_windows(parts: Column) -> Column:
     return let(let(let(single, double(1)), double(2)), double(4))
 
 
+def _distinct_items(items: DataFrame) -> DataFrame:
+    """One item, that with the smallest id, of those with equal templates whose values recur at the same places."""
+    template = F.transform("item", lambda w: F.coalesce(kind(w), F.lower(w)))
+    recurring = F.transform("item", lambda w: F.when(kind(w).isNull(), 0).otherwise(F.array_position("item", w)))
+    first = F.min(F.struct(F.col("item_id").isNull(), "item_id", "item")).alias("of")
+    return items.groupBy(F.xxhash64(template, recurring).alias("key")).agg(first).select("key", "of.item_id", "of.item")
+
+
 def find_leaks(
     df: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
     """Pairs of ``doc_id`` and ``item_id`` where a text holds a benchmark item or a long part of it.
 
     ``matched`` is how many words in a row match, and ``same_values`` tells if
-    the placeholders hold the same values too. Items with the same template, or
-    parts of it, are reported once, by the smallest id. Items shorter than
-    WINDOW words can't be told from chance and never match. Rows with a null
-    text match nothing; rows without an id are reported with a null id.
+    the placeholders hold the same values too. Items that differ in nothing but
+    the placeholders' values are reported once, by the smallest id; those that
+    share only parts are all looked for. Items shorter than WINDOW words can't
+    be told from chance and never match. Rows with a null text match nothing;
+    rows and items without an id are reported with a null id.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), tokens(filled(item_text)).alias("item")).filter(F.size("item") >= WINDOW)
+    items = _distinct_items(items)
     literal = F.size(F.filter(F.slice("item", F.col("at") + 1, WINDOW), lambda w: kind(w).isNull()))
-    index = (
-        items.select("item_id", "item", F.posexplode(template_windows(F.col("item"))).alias("at", "h"))
+    # So many windows of an item must match at least.
+    need = F.least(F.lit(ENOUGH), F.size("item")) - WINDOW + 1
+    entries = (
+        items.select("key", "item", need.alias("need"), F.posexplode(template_windows(F.col("item"))).alias("at", "h"))
         .filter((F.col("at") <= F.size("item") - WINDOW) & (literal >= LITERAL))
-        .groupBy("h")
-        .agg(F.min(F.struct("item_id", "at")).alias("of"))
-        .select("h", "of.*")
+        .select("h", "key", "at", "need", F.size("item").alias("size"))
     )
-    if index.count() <= BROADCAST_ROWS:
-        index = F.broadcast(index)
+    extent = entries.agg(F.count("*").alias("n"), F.coalesce(F.max("size"), F.lit(0)).alias("longest")).first()
+    index = entries.groupBy("h").agg(F.min("need").alias("need"))
+    entries = entries.select("h", "key", "at")
+    if extent["n"] <= BROADCAST_ROWS:
+        index, entries = F.broadcast(index), F.broadcast(entries)
     texts = df.select(F.col(doc_id).alias("doc_id"), filled(text).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
+    # Stock phrases stand in many items. Only where enough windows lie within an item's length are they traced to all of these.
+    near = Window.partitionBy("row").orderBy("place").rangeBetween(-extent["longest"], extent["longest"])
     hits = (
         texts.select("row", F.posexplode(template_windows(tokens(F.col("text")))).alias("place", "h"))
         .join(index, "h")
-        .groupBy("row", "item_id", (F.col("place") - F.col("at")).alias("shift"))
+        .withColumns({"near": F.count("*").over(near), "least": F.min("need").over(near)})
+        .filter("near >= least")
+        .join(entries, "h")
+        .groupBy("row", "key", (F.col("place") - F.col("at")).alias("shift"))
         .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.countDistinct("at").alias("n"))
     )
     # Windows of one alignment overlap; all but a few of those between the first and the last must match.
     length = F.col("last") - F.col("first") + WINDOW
-    hits = hits.withColumn("matched", F.least(length, F.col("n") + WINDOW - 1)).join(items, "item_id")
+    hits = hits.withColumn("matched", F.least(length, F.col("n") + WINDOW - 1)).join(items, "key")
     hits = hits.filter(F.col("matched") >= F.least(F.lit(ENOUGH), F.size("item")))
     verdict = let(tokens(F.col("text")), lambda ours: let(_pairs(ours, length), _compare))
     return (

@@ -44,6 +44,19 @@ def test_values_must_correspond(spark):
     assert [r.doc_id for r in leaks.find_leaks(df, items).collect()] == [0]
 
 
+def test_items_that_share_parts_are_all_found(spark):
+    # Invented questions; the second shares its middle with the first, and the last ones have no id.
+    items = [
+        (1, "Tom has 12 apples and buys 5 more at the old market before going home to his family."),
+        (2, "Anna has 3 apples and buys 5 more at the shop. How many now?"),
+        (None, "Anna has 3 apples and buys 5 more at the shop. How many now?"),
+        (None, "Seven grey geese cross the frozen lake and rest beside the mill until the morning bell rings."),
+    ]
+    df = spark.createDataFrame([(i, FILLER + t) for i, (_, t) in enumerate(items)], "doc_id long, text string")
+    got = leaks.find_leaks(df, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 1), (1, 2), (2, 2), (3, None)} and all(r.same_values for r in got)
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")

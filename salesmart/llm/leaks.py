@@ -48,13 +48,49 @@ def kind(word: Column) -> Column:
     return F.when(word < ":", NUMBER).when(named, NAME).when(word.isin(UNITS), UNIT)
 
 
+def _starts(parts: Column) -> Column:
+    """What each template word is (``kind``) and where it begins (``at``).
+
+    Names in a row share one placeholder, and so do numbers: another value may have more or fewer words.
+    """
+
+    def first_words(kinds: Column) -> Column:
+        def begins(k: Column, i: Column) -> Column:
+            return F.when(~(k.isin(NUMBER, NAME) & k.eqNullSafe(F.get(kinds, i - 1))), F.struct(k.alias("kind"), i.alias("at")))
+
+        return F.array_compact(F.transform(kinds, begins))
+
+    return let(F.transform(parts, lambda w: F.coalesce(kind(w), F.lower(w))), first_words)
+
+
+def values(parts: Column) -> Column:
+    """What each template word stands for: a word, or all words of a name or number."""
+
+    def joined(parts: Column) -> Column:
+        def value(starts: Column) -> Column:
+            def words(s: Column, i: Column) -> Column:
+                end = F.coalesce(F.get(starts, i + 1)["at"], F.size(parts))
+                return F.array_join(F.slice(parts, s["at"] + 1, end - s["at"]), " ")
+
+            return F.transform(starts, words)
+
+        return let(_starts(parts), value)
+
+    return let(parts, joined)
+
+
+def n_words(found: Column) -> Column:
+    """How many words some values have."""
+    return F.size(F.split(F.array_join(found, " "), " "))
+
+
 def template_windows(parts: Column) -> Column:
-    """A hash for the template window that begins at each word; the last ones are cut short by the end."""
+    """A hash for the window that begins at each template word; the last ones are cut short by the end."""
 
     def double(step: int) -> Callable[[Column], Column]:
         return lambda hashes: F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + step)))
 
-    single = F.transform(parts, lambda w: F.xxhash64(F.coalesce(kind(w), F.lower(w))))
+    single = F.transform(_starts(parts), lambda s: F.xxhash64(s["kind"]))
     return let(let(let(single, double(1)), double(2)), double(4))
 
 
@@ -78,11 +114,12 @@ def find_leaks(
     be told from chance and never match. Rows with a null text match nothing;
     rows and items without an id are reported with a null id.
     """
-    items = benchmark.select(F.col(item_id).alias("item_id"), tokens(filled(item_text)).alias("item")).filter(F.size("item") >= WINDOW)
+    items = benchmark.select(F.col(item_id).alias("item_id"), values(tokens(filled(item_text))).alias("item")).filter(F.size("item") >= WINDOW)
     items = _distinct_items(items)
     literal = F.size(F.filter(F.slice("item", F.col("at") + 1, WINDOW), lambda w: kind(w).isNull()))
-    # So many windows of an item must match at least.
-    need = F.least(F.lit(ENOUGH), F.size("item")) - WINDOW + 1
+    # So many windows of an item must match at least, however many words its values have.
+    enough = F.least(F.lit(ENOUGH), n_words(F.col("item")))
+    need = F.greatest(enough - (n_words(F.col("item")) - F.size("item")) - WINDOW + 1, F.lit(1))
     entries = (
         items.select("key", "item", need.alias("need"), F.posexplode(template_windows(F.col("item"))).alias("at", "h"))
         .filter((F.col("at") <= F.size("item") - WINDOW) & (literal >= LITERAL))
@@ -107,9 +144,10 @@ def find_leaks(
     )
     # Windows of one alignment overlap; all but a few of those between the first and the last must match.
     length = F.col("last") - F.col("first") + WINDOW
-    hits = hits.withColumn("matched", F.least(length, F.col("n") + WINDOW - 1)).join(items, "key")
-    hits = hits.filter(F.col("matched") >= F.least(F.lit(ENOUGH), F.size("item")))
-    verdict = let(tokens(F.col("text")), lambda ours: let(_pairs(ours, length), _compare))
+    more = n_words(F.slice("item", F.col("first") + 1, length)) - length
+    hits = hits.join(items, "key").withColumn("matched", F.least(length, F.col("n") + WINDOW - 1) + more)
+    hits = hits.filter(F.col("matched") >= enough)
+    verdict = let(values(tokens(F.col("text"))), lambda ours: let(_pairs(ours, length), _compare))
     return (
         texts.join(hits, "row")
         .select("row", "item_id", "doc_id", "matched", verdict.alias("values"))
@@ -125,14 +163,30 @@ def find_leaks(
 
 
 def _pairs(found: Column, length: Column) -> Column:
-    """What the placeholders of an aligned stretch stand for in the item and in the text."""
+    """What the placeholders of an aligned stretch stand for in the item and in the text.
+
+    A name or number of the text that stands just before or after the stretch is part of its first or last value.
+    """
     ours = F.slice(found, F.col("first") + F.col("shift") + 1, length)
     both = F.zip_with(F.slice("item", F.col("first") + 1, length), ours, lambda a, b: F.struct(a.alias("theirs"), b.alias("ours")))
-    return F.filter(both, lambda p: kind(p["theirs"]) == kind(p["ours"]))
+
+    def trimmed(p: Column, i: Column) -> Column:
+        longer = ((i == 0) & p["ours"].endswith(F.concat(F.lit(" "), p["theirs"]))) | (
+            (i == length - 1) & p["ours"].startswith(F.concat(p["theirs"], F.lit(" ")))
+        )
+        ours = F.when(longer, p["theirs"]).otherwise(p["ours"])
+        return F.struct(p["theirs"].alias("theirs"), ours.alias("ours"), ((i == 0) | (i == length - 1)).alias("edge"))
+
+    return F.filter(F.transform(both, trimmed), lambda p: kind(p["theirs"]) == kind(p["ours"]))
 
 
 def _compare(pairs: Column) -> Column:
-    """If each value of the item stands for one value of the text, bar one slip in five; and if they are the same."""
-    values = F.size(F.array_distinct(F.transform(pairs, lambda p: p["theirs"])))
-    agree = 5 * (F.size(F.array_distinct(pairs)) - values) <= F.size(pairs)
+    """If each value of the item stands for one value of the text, bar one slip in five; and if they are the same.
+
+    Other values at the edges may hold words from outside, so they don't count as slips.
+    """
+    sure = F.filter(pairs, lambda p: ~p["edge"] | (p["theirs"] == p["ours"]))
+    sure = F.transform(sure, lambda p: F.struct(p["theirs"].alias("theirs"), p["ours"].alias("ours")))
+    n_values = F.size(F.array_distinct(F.transform(sure, lambda p: p["theirs"])))
+    agree = 5 * (F.size(F.array_distinct(sure)) - n_values) <= F.size(sure)
     return F.struct(agree.alias("agree"), F.forall(pairs, lambda p: p["theirs"] == p["ours"]).alias("same"))

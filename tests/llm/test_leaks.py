@@ -57,6 +57,16 @@ def test_items_that_share_parts_are_all_found(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(0, 1), (1, 2), (2, 2), (3, None)} and all(r.same_values for r in got)
 
 
+def test_values_may_have_more_or_fewer_words(spark):
+    longer = ITEMS[0][1].replace("Tom", "Tom Smith").replace("Anna", "Anna Lopez").replace("5", "5 1/2")
+    # The name before the question runs into its first value.
+    rows = [(20, FILLER + longer + FILLER, "x"), (21, FILLER + "said Carl. " + longer, "x"), (22, FILLER + "said Carl. " + ITEMS[0][1], "x")]
+    assert found(spark, rows) == [(20, 1, False), (21, 1, False), (22, 1, True)]
+    items = spark.createDataFrame([(1, longer)], "item_id long, text string")
+    df = spark.createDataFrame([(0, ITEMS[0][1]), (1, longer)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.same_values) for r in leaks.find_leaks(df, items).collect()) == [(0, False), (1, True)]
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")

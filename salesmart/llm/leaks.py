@@ -16,8 +16,10 @@ from salesmart.llm.texts import filled, let
 
 #: Template words of a window; three doublings of one word make it.
 WINDOW = 8
-#: Of a benchmark window at least so many words must be no placeholders.
+#: Windows with fewer words besides placeholders match only word for word.
 LITERAL = 4
+#: Questions without a whole window match only word for word, and from this number of words on.
+SHORTEST = 5
 #: Matching words in a row that make a leak; a shorter question must match as a whole.
 ENOUGH = 13
 #: Benchmark windows up to this number are broadcast, some tens of megabytes at most.
@@ -79,27 +81,73 @@ def values(parts: Column) -> Column:
     return let(parts, joined)
 
 
+def _words(item: Column) -> Column:
+    """The single words of some values."""
+    return F.split(F.array_join(item, " "), " ")
+
+
 def n_words(found: Column) -> Column:
     """How many words some values have."""
-    return F.size(F.split(F.array_join(found, " "), " "))
+    return F.size(_words(found))
 
 
 def template_windows(parts: Column) -> Column:
-    """A hash for the window that begins at each template word; the last ones are cut short by the end."""
+    """A hash for the window that begins at each template word; null where the text ends within it.
+
+    Windows with fewer than LITERAL words besides placeholders would match anything alike, so theirs are hashes of the text's own words.
+    """
 
     def double(step: int) -> Callable[[Column], Column]:
-        return lambda hashes: F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + step)))
+        """Hashes of sequences twice as long. The lowest four bits count words that are no placeholders."""
+
+        def joined(hashes: Column) -> Column:
+            def pair(h: Column, i: Column) -> Column:
+                after = F.get(hashes, i + step)
+                return F.xxhash64(h, after).bitwiseAND(-16) + h.bitwiseAND(15) + after.bitwiseAND(15)
+
+            return F.transform(hashes, pair)
+
+        return joined
+
+    def hashed(parts: Column, starts: Column) -> Column:
+        def own_words(i: Column) -> Column:
+            """From the last word of the first value to the first word of the last: what stands next to a copy may join its outer values."""
+            first, last = F.get(starts, i + 1)["at"], F.get(starts, i + WINDOW - 1)["at"]
+            return F.xxhash64(F.slice(parts, first, last - first + 2))
+
+        def word(s: Column) -> Column:
+            return F.xxhash64(s["kind"]).bitwiseAND(-16) + F.when(s["kind"].isin(NUMBER, UNIT, NAME), 0).otherwise(1)
+
+        single = F.transform(starts, word)
+        return F.transform(
+            let(let(let(single, double(1)), double(2)), double(4)),
+            lambda h, i: F.when(h.bitwiseAND(15) >= LITERAL, h).when(h.isNotNull(), own_words(i)),
+        )
+
+    return let(parts, lambda p: let(_starts(p), lambda s: hashed(p, s)))
+
+
+def _short_copies(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Texts that hold a short item word for word, or None without such items."""
+    items = items.select("item_id", _words(F.transform("item", F.lower)).alias("item")).filter(F.size("item") >= SHORTEST)
+    sizes = sorted(r[0] for r in items.select(F.size("item")).distinct().collect())
+    if not sizes:
+        return None
+    index = items.groupBy(F.xxhash64("item").alias("h")).agg(F.min("item_id").alias("item_id"), F.first(F.size("item")).alias("matched"))
+
+    def sequences(parts: Column) -> Column:
+        return F.flatten(F.transform(parts, lambda w, i: F.array(*[F.xxhash64(F.slice(parts, i + 1, n)) for n in sizes])))
 
-    single = F.transform(_starts(parts), lambda s: F.xxhash64(s["kind"]))
-    return let(let(let(single, double(1)), double(2)), double(4))
+    found = texts.select("row", "doc_id", F.explode(let(tokens(F.lower("text")), sequences)).alias("h")).join(index, "h")
+    exact = F.struct(F.lit(True).alias("agree"), F.lit(True).alias("same"))
+    return found.select("row", "item_id", "doc_id", "matched", exact.alias("values"))
 
 
 def _distinct_items(items: DataFrame) -> DataFrame:
-    """One item, that with the smallest id, of those with equal templates whose values recur at the same places."""
-    template = F.transform("item", lambda w: F.coalesce(kind(w), F.lower(w)))
+    """One item, that with the smallest id, of those with equal windows whose values recur at the same places."""
     recurring = F.transform("item", lambda w: F.when(kind(w).isNull(), 0).otherwise(F.array_position("item", w)))
     first = F.min(F.struct(F.col("item_id").isNull(), "item_id", "item")).alias("of")
-    return items.groupBy(F.xxhash64(template, recurring).alias("key")).agg(first).select("key", "of.item_id", "of.item")
+    return items.groupBy(F.xxhash64(template_windows(_words(F.col("item"))), recurring).alias("key")).agg(first).select("key", "of.item_id", "of.item")
 
 
 def find_leaks(
@@ -110,19 +158,19 @@ def find_leaks(
     ``matched`` is how many words in a row match, and ``same_values`` tells if
     the placeholders hold the same values too. Items that differ in nothing but
     the placeholders' values are reported once, by the smallest id; those that
-    share only parts are all looked for. Items shorter than WINDOW words can't
-    be told from chance and never match. Rows with a null text match nothing;
-    rows and items without an id are reported with a null id.
+    share only parts are all looked for. Items that are short or hold little but
+    placeholders match word for word; those of fewer than SHORTEST words can't be
+    told from chance and never match. Rows with a null text match nothing; rows
+    and items without an id are reported with a null id.
     """
-    items = benchmark.select(F.col(item_id).alias("item_id"), values(tokens(filled(item_text))).alias("item")).filter(F.size("item") >= WINDOW)
-    items = _distinct_items(items)
-    literal = F.size(F.filter(F.slice("item", F.col("at") + 1, WINDOW), lambda w: kind(w).isNull()))
+    items = benchmark.select(F.col(item_id).alias("item_id"), values(tokens(filled(item_text))).alias("item"))
+    short, items = items.filter(F.size("item") < WINDOW), _distinct_items(items.filter(F.size("item") >= WINDOW))
     # So many windows of an item must match at least, however many words its values have.
     enough = F.least(F.lit(ENOUGH), n_words(F.col("item")))
     need = F.greatest(enough - (n_words(F.col("item")) - F.size("item")) - WINDOW + 1, F.lit(1))
     entries = (
-        items.select("key", "item", need.alias("need"), F.posexplode(template_windows(F.col("item"))).alias("at", "h"))
-        .filter((F.col("at") <= F.size("item") - WINDOW) & (literal >= LITERAL))
+        items.select("key", "item", need.alias("need"), F.posexplode(template_windows(_words(F.col("item")))).alias("at", "h"))
+        .filter("h is not null")
         .select("h", "key", "at", "need", F.size("item").alias("size"))
     )
     extent = entries.agg(F.count("*").alias("n"), F.coalesce(F.max("size"), F.lit(0)).alias("longest")).first()
@@ -148,9 +196,10 @@ def find_leaks(
     hits = hits.join(items, "key").withColumn("matched", F.least(length, F.col("n") + WINDOW - 1) + more)
     hits = hits.filter(F.col("matched") >= enough)
     verdict = let(values(tokens(F.col("text"))), lambda ours: let(_pairs(ours, length), _compare))
+    found = texts.join(hits, "row").select("row", "item_id", "doc_id", "matched", verdict.alias("values"))
+    copies = _short_copies(texts, short)
     return (
-        texts.join(hits, "row")
-        .select("row", "item_id", "doc_id", "matched", verdict.alias("values"))
+        (found if copies is None else found.unionByName(copies))
         .groupBy("row", "item_id")
         .agg(
             F.first("doc_id").alias("doc_id"),

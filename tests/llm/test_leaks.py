@@ -67,6 +67,20 @@ def test_values_may_have_more_or_fewer_words(spark):
     assert sorted((r.doc_id, r.same_values) for r in leaks.find_leaks(df, items).collect()) == [(0, False), (1, True)]
 
 
+def test_copies_of_short_items_and_of_those_full_of_values_are_found(spark):
+    # Invented questions.
+    items = [
+        (1, "Tom paid 30 dollars, Ann paid 45 dollars, Bob paid 20 dollars and Eve paid 15 dollars. Who paid most?"),
+        (2, "Tom paid 31 dollars, Ann paid 46 dollars, Bob paid 21 dollars and Eve paid 16 dollars. Who paid most?"),
+        (3, "Which river flows through Vienna?"),
+        (4, "Ann Lee 7 kg, Bob Ray 9 kg: who lifts?"),
+    ]
+    rows = [(i, FILLER + "Later Carl. " + t + " " + FILLER) for i, t in items] + [(5, "Which river flows through Prague? " + FILLER)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = leaks.find_leaks(df, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.same_values) for r in got) == [(i, i, True) for i in (1, 2, 3, 4)]
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.texts import filled, let, words
+from salesmart.llm.texts import BLANKS, filled, let, words
 
 #: Words of a window; doubling sequences of one word three times makes them.
 REPEAT = 8
@@ -85,8 +85,11 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def ngram_buckets(text: Column) -> Column:
-    """Hash buckets of the character n-grams that close each run between blanks: endings and punctuation."""
-    return F.transform(F.split(text, " "), lambda w: F.pmod(F.xxhash64(F.right(w, F.lit(GRAM))), F.lit(BUCKETS)).cast("int"))
+    """Hash buckets of all character n-grams of a text, in order. All separators of words count as blanks, and so do both ends."""
+    spaced = F.concat(F.lit(" "), F.regexp_replace(text, BLANKS, " "), F.lit(" "))
+    # Looking ahead takes nothing away, so that matches overlap.
+    grams = F.regexp_extract_all(spaced, F.lit(f"(?s)(?=(.{{{GRAM}}}))"), F.lit(1))
+    return F.transform(grams, lambda g: F.pmod(F.xxhash64(g), F.lit(BUCKETS)).cast("int"))
 
 
 def likelihood_ratios(

@@ -46,6 +46,17 @@ def test_junk_goes_and_clean_texts_stay(spark):
     assert kept == {i: i % 3 > 0 for i in range(90)}
 
 
+def test_junk_counts_wherever_it_stands(spark):
+    rng = random.Random(8)
+    # Invented prose; junk is made up of marks within words and before line feeds and tabs.
+    clean = [" ".join(f"{rng.choice('bcdf')}{rng.choice(['ing', 'ed', 'er'])}{rng.randrange(9)}" for _ in range(60)) for _ in range(93)]
+    spoil = [lambda t: t.replace(" ", "%%%%\n"), lambda t: t.replace(" ", "%%%%\t"), lambda t: re.sub("(?<=[bcdf])(?=[ie])", "%%%%", t)]
+    texts = [spoil[i % 3](t) if i < 30 else t for i, t in enumerate(clean)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.kept for r in rules.judge(df, df.select("doc_id").filter("doc_id >= 30")).collect()}
+    assert kept == {i: i >= 30 for i in range(93)}
+
+
 def test_nothing_trusted_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a " * 30)], "doc_id long, text string")
     none = df.select("doc_id").limit(0)

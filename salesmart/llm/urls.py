@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from salesmart.session import checkpoint_dir
 
-#: Path segments that are looked at; deeper ones count as one.
-DEPTH = 4
 #: A segment with fewer pages than this under its parent is taken for a variable.
 BRANCH_PAGES = 20
 #: Pages that the next higher level's share weighs in a template's.
@@ -34,9 +32,8 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def segments(path: Column) -> Column:
-    """The path's segments, those with a digit as ``*``; what lies deeper than DEPTH is one ``*``."""
-    parts = F.filter(F.split(F.regexp_replace(path, r"[^/]*[0-9][^/]*", "*"), "/"), lambda s: s != "")
-    return F.when(F.size(parts) > DEPTH, F.concat(F.slice(parts, 1, DEPTH), F.array(F.lit("*")))).otherwise(parts)
+    """The path's segments, those with a digit as ``*``."""
+    return F.filter(F.split(F.regexp_replace(path, r"[^/]*[0-9][^/]*", "*"), "/"), lambda s: s != "")
 
 
 def _replaced(parts: Column, at: Column) -> Column:
@@ -57,12 +54,19 @@ def rejected_templates(pages: DataFrame) -> DataFrame:
     tree = pages.groupBy("host", "parts").agg(F.count("*").alias("n"), F.count("bad").alias("known"), F.sum(F.coalesce("bad", F.lit(0))).alias("bad"))
     # Each step joins the tree with sums over itself; without stored copies the plan would double every time.
     tree = tree.withColumn("shape", F.col("parts")).checkpoint()
-    for depth in range(DEPTH):
+    depth = 0
+    while True:
+        deeper = tree.filter(F.size("shape") > depth)
+        # With fewer pages than this below any host, all segments from here on are rare.
+        if deeper.groupBy("host").agg(F.sum("n").alias("pages")).filter(F.col("pages") >= BRANCH_PAGES).isEmpty():
+            break
         branch = F.slice("shape", 1, depth + 1)
-        sizes = tree.filter(F.size("shape") > depth).groupBy("host", branch.alias("branch")).agg(F.sum("n").alias("pages"))
+        sizes = deeper.groupBy("host", branch.alias("branch")).agg(F.sum("n").alias("pages"))
         rare = sizes.filter(F.col("pages") < BRANCH_PAGES).select("host", "branch", F.lit(True).alias("rare"))
         tree = tree.withColumn("branch", branch).join(rare, ["host", "branch"], "left")
         tree = tree.withColumn("shape", F.when(F.col("rare") & (F.size("shape") > depth), _replaced(F.col("shape"), F.lit(depth))).otherwise(F.col("shape"))).drop("rare", "branch").checkpoint()
+        depth += 1
+    tree = tree.withColumn("shape", F.transform("shape", lambda s, i: F.when(i >= depth, F.lit("*")).otherwise(s)))
     # The last literal segment tells a branch from its siblings.
     last = F.size("shape") - F.array_position(F.transform(F.reverse("shape"), lambda s: s != "*"), True)
     tree = tree.withColumn("above", _replaced(F.col("shape"), last))

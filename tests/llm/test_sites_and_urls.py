@@ -34,6 +34,13 @@ def test_bad_templates_are_blocked(spark):
     assert {r.url.split("/")[3] for r in got if r.verdict == "block"} == {"offers"}
 
 
+def test_bad_sections_are_told_apart_at_any_depth(spark):
+    rows = [(f"http://shop.example/a/b/c/d/e/{('news', 'casino')[i % 2]}/{i}", i % 2) for i in range(200)]
+    rows.append(("http://shop.example" + "/x" * 900, 0))
+    got = urls.filter_urls(spark.createDataFrame(rows, "url string, bad int"), {}).collect()
+    assert len(got) == len(rows) and all((r.verdict == "block") == (r.bad == 1) for r in got)
+
+
 def test_sites_pull_their_documents(spark):
     rng, rows, labels = random.Random(4), [], []
     for i in range(600):

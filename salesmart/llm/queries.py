@@ -7,13 +7,27 @@ files are read from the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, language_model, leaks, repeats, rules, simhash, sites, token_files, toxicity, urls
+from salesmart.llm import (
+    bpe,
+    language_model,
+    leaks,
+    near_vectors,
+    repeats,
+    rules,
+    simhash,
+    sites,
+    token_files,
+    toxicity,
+    urls,
+    vector_codes,
+)
 from salesmart.session import checkpoint_dir
 from salesmart.sources.tables import read_table
 
@@ -120,3 +134,24 @@ def site_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents", ["doc_id", "text", "source", "lang"]).join(pages, "doc_id", "left")
     docs = docs.select("doc_id", "text", F.coalesce("page.host", "source").alias("host"), F.coalesce("page.path", "lang").alias("path"))
     return sites.score_quality(docs, read_table(spark, root, "labels", ["doc_id", "quality"]))
+
+
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its number of near ones, its group, and whether it is the one to keep of it."""
+    found = near_vectors.near_vectors(read_table(spark, root, "embeddings", ["vec_id", "embedding"]))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Code and error of every embedding, with its label's total error and a digest of the codebooks."""
+    vectors = read_table(spark, root, "embeddings", ["vec_id", "embedding", "label"])
+    codes, codebooks = vector_codes.compress(vectors)
+    coded = codes.join(vectors.select("vec_id", "label"), "vec_id")
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "_label")
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda i: F.lower(F.lpad(F.hex(i), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()).alias("codebooks_sha256"),
+    )

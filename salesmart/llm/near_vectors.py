@@ -225,7 +225,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, blocks: int = 4, vec_i
         .checkpoint(eager=True)
     )
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
-    labels = connected_components(linked, found.select(F.col("id").alias("src"), F.col("to").alias("dst")))
+    # Stored, as its plan is long and the steps below read it twice.
+    labels = connected_components(linked, found.select(F.col("id").alias("src"), F.col("to").alias("dst"))).checkpoint(eager=True)
     classes = classes.drop("vector").join(linked, "id", "left").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     smallest = classes.groupBy("label").agg(F.min("vec_id").alias("component_id"))
     classes = classes.join(smallest, "label").select("low", "high", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")

@@ -96,6 +96,11 @@ def rule_flags(spec: S.EntitySpec) -> dict[str, Column]:
     return {rule: _any(conds) for rule, conds in flags.items()}
 
 
+def is_broken(spec: S.EntitySpec) -> Column:
+    """Whether a raw landed record breaks any rule."""
+    return _any([cond for _, _, cond in _violation_items(spec, _typed)])
+
+
 def check(landing: DataFrame, spec: S.EntitySpec) -> DataFrame:
     """Typed entity columns, lineage columns, ``_violations`` and ``_valid``.
 
@@ -134,8 +139,7 @@ def violations(landing: DataFrame, spec: S.EntitySpec) -> DataFrame:
     A cheap boolean test keeps only records that break something; the list of
     broken rules is built for those alone.
     """
-    broken = _any([cond for _, _, cond in _violation_items(spec, _typed)])
-    listed = landing.filter(broken).select("source_file", "source_row", violation_list(spec).alias("_v"))
+    listed = landing.filter(is_broken(spec)).select("source_file", "source_row", violation_list(spec).alias("_v"))
     return explode_violations(listed, "_v", ["source_file", "source_row"])
 
 

@@ -34,36 +34,43 @@ def next_midnight(day: Column) -> Column:
     return F.date_add(day, 1).cast("timestamp_ntz")
 
 
-def day_changes(checked: DataFrame, removals: DataFrame | None, spec: S.EntitySpec) -> DataFrame:
-    """Net change per key and event day.
+def day_records(checked: DataFrame, removals: DataFrame | None, spec: S.EntitySpec) -> DataFrame:
+    """What reaches each key on each day: key columns, ``day``, ``landed`` and ``removed``.
 
-    Output columns: key columns, ``day``, ``change`` ('INSERT', 'DELETE' or
-    'UPDATE'), ``old`` and ``new`` structs of the entity's columns (NULL where
-    absent). Days on which a key's end state did not change are dropped.
+    ``landed`` is the day's last valid version (NULL if none), ``removed``
+    whether an outside removal names the key that day.
     """
     key = list(spec.key)
-    attrs = spec.names
     per_day = latest_valid(checked.withColumn("day", F.to_date("file_time")), spec, by=("day",))
-    upserts = per_day.select(*key, "day", F.struct(*attrs).alias("_state"))
-    if removals is not None:
-        removed = (
-            removals.select(
-                F.col("business_key").alias(key[0]), F.to_date("removed_at").alias("day")
-            )
-            .distinct()
-            .withColumn("_removed", F.lit(True))
-        )
-        events = upserts.join(removed, [*key, "day"], "full_outer")
-    else:
-        events = upserts.withColumn("_removed", F.lit(None).cast("boolean"))
-    # Upserts apply before removals, so a removal day always ends absent.
-    state = F.when(F.coalesce(F.col("_removed"), F.lit(False)), F.lit(None)).otherwise(
-        F.col("_state")
-    )
+    upserts = per_day.select(*key, "day", F.struct(*spec.names).alias("landed"))
+    if removals is None:
+        return upserts.withColumn("removed", F.lit(False))
+    removed = removals.select(F.col("business_key").alias(key[0]), F.to_date("removed_at").alias("day")).distinct()
+    both = upserts.join(removed.withColumn("removed", F.lit(True)), [*key, "day"], "full_outer")
+    return both.withColumn("removed", F.coalesce("removed", F.lit(False)))
+
+
+def day_events(records: DataFrame, spec: S.EntitySpec, held: DataFrame | None = None) -> DataFrame:
+    """``day_records`` with the key's state before (``old``) and after (``new``) each day; NULL where absent.
+
+    ``held`` has the key columns and the state before the first day
+    (``held``), for keys that have one; its columns are carried along.
+    """
+    key = list(spec.key)
     by_day = Window.partitionBy(*key).orderBy("day")
-    events = events.select(*key, "day", state.alias("new")).withColumn(
-        "old", F.lag("new").over(by_day)
-    )
+    # Upserts apply before removals, so a removal day always ends absent.
+    changed = F.when(F.col("removed"), F.lit(None)).otherwise(F.col("landed"))
+    events = records.withColumn("new", changed).withColumn("old", F.lag("new").over(by_day))
+    if held is None:
+        return events
+    first = F.row_number().over(by_day) == 1
+    return events.withColumn("_first", first).join(held, key, "left").withColumn(
+        "old", F.when(F.col("_first"), F.col("held")).otherwise(F.col("old"))
+    ).drop("_first")
+
+
+def net_day_changes(events: DataFrame) -> DataFrame:
+    """``day_events`` that left another state than they found, with ``change`` ('INSERT', 'DELETE' or 'UPDATE')."""
     change = (
         F.when(F.col("old").isNull() & F.col("new").isNotNull(), "INSERT")
         .when(F.col("old").isNotNull() & F.col("new").isNull(), "DELETE")
@@ -75,6 +82,16 @@ def day_changes(checked: DataFrame, removals: DataFrame | None, spec: S.EntitySp
     return events.withColumn("change", change).filter(F.col("change").isNotNull())
 
 
+def day_changes(checked: DataFrame, removals: DataFrame | None, spec: S.EntitySpec) -> DataFrame:
+    """Net change per key and event day.
+
+    Output columns: key columns, ``day``, ``change`` ('INSERT', 'DELETE' or
+    'UPDATE'), ``old`` and ``new`` structs of the entity's columns (NULL where
+    absent). Days on which a key's end state did not change are dropped.
+    """
+    return net_day_changes(day_events(day_records(checked, removals, spec), spec)).drop("landed", "removed")
+
+
 def change_feed(changes: DataFrame, spec: S.EntitySpec) -> DataFrame:
     """Tagged change rows as a change-data feed presents them.
 
@@ -147,6 +164,53 @@ def dimension_state(changes: DataFrame, spec: S.EntitySpec) -> DataFrame:
     return keyed.select(spec.dim_key, *spec.names, *S.DIM_AUDIT)
 
 
+def dimension_changes(changes: DataFrame, dim: DataFrame, spec: S.EntitySpec, issued: int) -> DataFrame:
+    """Rows of a stored dimension that further days of changes insert or alter.
+
+    The rules are those of ``dimension_state``. Output: key columns, ``old``
+    (NULL for new members) and ``new``. Dimension keys continue after
+    ``issued``.
+    """
+    key = list(spec.key)
+    attributes = [c for c in spec.names if c not in key]
+    day = F.col("day")
+    found = changes.groupBy(*key).agg(
+        F.min(F.when(F.col("change") == "INSERT", day)).alias("_first"),
+        F.max(F.when(F.col("change") == "DELETE", day)).alias("_gone"),
+        F.max_by("new", F.when(F.col("change") == "UPDATE", day)).alias("_updated"),
+        F.min_by("new", F.when(F.col("change") == "INSERT", day)).alias("_inserted"),
+    )
+    columns = [*attributes, spec.dim_key, *S.DIM_AUDIT]
+    members = dim.join(found.select(*key), key, "left_semi").select(*key, F.struct(*columns).alias("old"))
+    both = found.join(members, key, "left")
+    known = both.filter("old is not null").select(
+        *key,
+        "old",
+        F.struct(
+            *[F.when(F.col("_updated").isNotNull(), F.col(f"_updated.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in attributes],
+            F.col(f"old.{spec.dim_key}").alias(spec.dim_key),
+            F.col("old.added_timestamp").alias("added_timestamp"),
+            F.coalesce(next_midnight(F.col("_gone")), "old.updated_timestamp").alias("updated_timestamp"),
+            F.when(F.col("_gone").isNotNull(), "N").otherwise(F.col("old.active_flag")).alias("active_flag"),
+        ).alias("new"),
+    )
+    fresh = both.filter("old is null and _first is not null").select(*key, "old", "_first", "_gone", F.coalesce("_updated", "_inserted").alias("_v"))
+    fresh = assign_keys(fresh, [F.col("_first"), *[F.col(k) for k in key]], spec.dim_key, start=issued)
+    added = next_midnight(F.col("_first"))
+    fresh = fresh.select(
+        *key,
+        "old",
+        F.struct(
+            *[F.col(f"_v.{c}").alias(c) for c in attributes],
+            spec.dim_key,
+            added.alias("added_timestamp"),
+            F.coalesce(next_midnight(F.col("_gone")), added).alias("updated_timestamp"),
+            F.when(F.col("_gone").isNotNull(), "N").otherwise("Y").alias("active_flag"),
+        ).alias("new"),
+    )
+    return known.filter(~F.col("old").eqNullSafe(F.col("new"))).unionByName(fresh)
+
+
 def history(changes: DataFrame, spec: S.EntitySpec) -> DataFrame:
     """One row per version of each key, with validity interval.
 

@@ -101,14 +101,14 @@ def is_broken(spec: S.EntitySpec) -> Column:
     return _any([cond for _, _, cond in _violation_items(spec, _typed)])
 
 
-def check(landing: DataFrame, spec: S.EntitySpec) -> DataFrame:
-    """Typed entity columns, lineage columns, ``_violations`` and ``_valid``.
+def check(landing: DataFrame, spec: S.EntitySpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed entity columns, lineage columns, those in ``keep``, ``_violations`` and ``_valid``.
 
     Typed values are computed once in a first projection; the rules then
     read them, so no parse runs twice. ``_violations`` holds NULL for every
     rule that is kept.
     """
-    lineage = [c for c in S.LINEAGE if c in landing.columns]
+    lineage = [*[c for c in S.LINEAGE if c in landing.columns], *keep]
     parsed = landing.select(
         *spec.names,
         *[_typed(c).cast(c.spark_type).alias(_typed_name(c)) for c in spec.columns if c.kind != S.TEXT],
@@ -170,3 +170,33 @@ def curated_state(checked: DataFrame, spec: S.EntitySpec) -> DataFrame:
     """The curated table's rows without surrogate keys, in spec column order."""
     latest = latest_valid(checked, spec)
     return latest.select(*spec.names, "first_time")
+
+
+#: A timestamp with two digits for each part below the year, and seconds.
+ISO_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
+def repair_orders(rejected: DataFrame) -> DataFrame:
+    """Rejected order records that pass all rules once plain writing faults are mended, typed like ``check``.
+
+    Money loses one leading dollar sign, and 'N/A' there is no value. Dates
+    may also be written as ``ISO_FORMAT``; their seconds are kept.
+    """
+    spec = S.ORDERS
+    mended, exact = rejected, {}
+    for col in spec.columns:
+        raw = F.col(col.name)
+        if col.kind == S.MONEY:
+            mended = mended.withColumn(col.name, F.when(raw != "N/A", F.regexp_replace(raw, r"^\$", "")))
+        elif col.kind == S.TIMESTAMP:
+            real = raw.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z") & F.try_to_timestamp(raw, F.lit(ISO_FORMAT)).isNotNull()
+            exact[f"_exact_{col.name}"] = F.when(real, F.to_timestamp_ntz(raw, F.lit(ISO_FORMAT)))
+    mended = mended.withColumns(exact)
+    for name in exact:
+        column = name.removeprefix("_exact_")
+        mended = mended.withColumn(column, F.coalesce(F.date_format(name, C.TIMESTAMP_FORMAT), column))
+    typed = check(mended, spec, keep=tuple(exact)).filter("_valid")
+    for name in exact:
+        column = name.removeprefix("_exact_")
+        typed = typed.withColumn(column, F.coalesce(name, column))
+    return typed.drop(*exact)

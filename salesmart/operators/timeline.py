@@ -236,3 +236,26 @@ def history(changes: DataFrame, spec: S.EntitySpec) -> DataFrame:
         valid_to.alias("valid_to"),
         F.col("_next").isNull().alias("is_current"),
     )
+
+
+def history_changes(changes: DataFrame, stored: DataFrame, spec: S.EntitySpec) -> DataFrame:
+    """Rows of a stored ``history`` that further days of changes add or close.
+
+    ``stored`` is the history so far. Output: key columns, ``version``,
+    ``old`` (NULL for new versions) and ``new``.
+    """
+    key = list(spec.key)
+    columns = [*[c for c in spec.names if c not in key], "valid_from", "valid_to", "is_current"]
+    first = changes.groupBy(*key).agg(next_midnight(F.min("day")).alias("_closed"))
+    held = stored.join(first, key)
+    last = held.groupBy(*key).agg(F.max("version").alias("_last"))
+    fresh = history(changes, spec).join(last, key, "left")
+    image = F.struct(*columns)
+    fresh = fresh.select(*key, (F.col("version") + F.coalesce("_last", F.lit(0))).alias("version"), image.alias("new"))
+    closed = held.filter("is_current").select(
+        *key,
+        "version",
+        F.struct(*columns[:-2], F.col("_closed").alias("valid_to"), F.lit(False).alias("is_current")).alias("new"),
+        image.alias("old"),
+    )
+    return closed.unionByName(fresh.withColumn("old", F.lit(None).cast(closed.schema["old"].dataType))).select(*key, "version", "old", "new")

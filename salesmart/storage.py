@@ -5,7 +5,7 @@ job reads destroys it. Each new state of a curated table, dimension or fact
 is therefore written to a fresh ``<table>/v=<n>.<attempt>/`` folder and each
 stream batch to ``<table>/batch=<id>.<attempt>/``. A version or batch counts
 once a folder for it carries Spark's ``_SUCCESS`` marker; readers take the
-first complete attempt and ignore the rest. Nothing is ever deleted or
+first complete attempt and ignore the rest. No state is ever
 overwritten: a batch replayed after a failure finds its output complete and
 skips the write, and the leftovers of a failed attempt are simply never
 read. Listing uses the Hadoop FileSystem of the session, so the same code
@@ -37,6 +37,12 @@ def complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def delete(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller wrote itself."""
+    fs, hpath = _fs(spark, folder)
+    fs.delete(hpath, True)
+
+
 def _attempts(spark: SparkSession, table: str, prefix: str) -> dict[int, list[str]]:
     """Complete attempt folders per number, in name order."""
     fs, hpath = _fs(spark, table)

@@ -28,7 +28,19 @@ def test_word_by_word_equals_the_library(definition):
     want = [library.encode(t, add_special_tokens=False).ids for t in texts]
     encoder = token_files.WordEncoder(definition)
     for _ in range(2):
-        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == want
+        ids, counts = encoder.encode(texts)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == want
+
+
+def test_new_words_are_merged_like_the_library(definition, monkeypatch):
+    monkeypatch.setattr(token_files, "PORTION", 500)
+    monkeypatch.setattr(token_files, "REMEMBERED", 300)
+    rng, library = random.Random(2), Tokenizer.from_str(definition)
+    letters = "etaoinshrdlu" * 3 + "bcfgjkmpqvwxyzETAIÉñüßµªº÷é"
+    words = ["".join(rng.choices(letters, k=rng.choice([1, 2, 3, 5, 8, 13, 40]))) + rng.choice(["", "", ".", "!?", "." * 12]) for _ in range(3000)]
+    texts = [" ".join(words[i : i + 30]) for i in range(0, 3000, 30)]
+    ids, counts = token_files.WordEncoder(definition).encode(texts)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_files_read_back_in_order(spark, definition, tmp_path):

@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from salesmart.plans import analytics, incremental, ingest, reports, warehouse
+from salesmart.plans import analytics, incremental, ingest, lineage, reports, stored, warehouse
 from salesmart.session import configure
 
-MODULES = (warehouse, reports, analytics, incremental, ingest)
+MODULES = (warehouse, stored, lineage, reports, analytics, incremental, ingest)
 
 
 def jobs() -> dict:

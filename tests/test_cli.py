@@ -5,7 +5,7 @@ from salesmart.__main__ import jobs, main
 
 def test_jobs_are_listed():
     names = jobs()
-    assert {"orders_fact_refresh", "purchase_gaps", "customers_dim_sync", "product_copurchase_rank"} <= set(names)
+    assert {"orders_fact_refresh", "purchase_gaps", "customers_dim_sync", "product_copurchase_rank", "warehouse_sales_cube", "order_record_fates"} <= set(names)
 
 
 def test_job_writes_parquet(spark, tiny_root, scratch_dir):

@@ -18,8 +18,8 @@ from salesmart.llm.texts import filled, let
 WINDOW = 8
 #: Windows with fewer words besides placeholders match only word for word.
 LITERAL = 4
-#: Questions without a whole window match only word for word, and from this number of words on.
-SHORTEST = 5
+#: Questions without a whole window match only word for word; those with fewer words than this only where they are the whole text.
+SHORTEST = 4
 #: Matching words in a row that make a leak; a shorter question must match as a whole.
 ENOUGH = 13
 #: Benchmark windows up to this number are broadcast, some tens of megabytes at most.
@@ -35,6 +35,7 @@ OPENERS = (
     "A An And Are As At But By Can Did Do Does Each Find For From Had Has Have He Her His How I If In Is It Its Let No Not Of "
     "On One Or She So That The Their Then There These They This Those To Was We Were What When Where Which While Who Why With You"
 ).split()
+CAPITAL_UNITS = [u.upper() for u in UNITS]
 NUMBER, UNIT, NAME = "0", "1", "2"
 
 
@@ -47,7 +48,7 @@ def tokens(text: Column) -> Column:
 def kind(word: Column) -> Column:
     """NUMBER, UNIT or NAME for a word that a placeholder stands for, else null."""
     named = (word < "[") & (F.substring(word, 2, 1) >= "a") & ~word.isin(OPENERS)
-    return F.when(word < ":", NUMBER).when(named, NAME).when(word.isin(UNITS), UNIT)
+    return F.when(word < ":", NUMBER).when(named, NAME).when(word.isin(UNITS + CAPITAL_UNITS), UNIT)
 
 
 def _starts(parts: Column) -> Column:
@@ -94,7 +95,7 @@ def n_words(found: Column) -> Column:
 def template_windows(parts: Column) -> Column:
     """A hash for the window that begins at each template word; null where the text ends within it.
 
-    Windows with fewer than LITERAL words besides placeholders would match anything alike, so theirs are hashes of the text's own words.
+    Windows with fewer than LITERAL words besides placeholders would match anything alike, so theirs are hashes of the text's own words in lower case.
     """
 
     def double(step: int) -> Callable[[Column], Column]:
@@ -113,7 +114,7 @@ def template_windows(parts: Column) -> Column:
         def own_words(i: Column) -> Column:
             """From the last word of the first value to the first word of the last: what stands next to a copy may join its outer values."""
             first, last = F.get(starts, i + 1)["at"], F.get(starts, i + WINDOW - 1)["at"]
-            return F.xxhash64(F.slice(parts, first, last - first + 2))
+            return F.xxhash64(F.transform(F.slice(parts, first, last - first + 2), F.lower))
 
         def word(s: Column) -> Column:
             return F.xxhash64(s["kind"]).bitwiseAND(-16) + F.when(s["kind"].isin(NUMBER, UNIT, NAME), 0).otherwise(1)
@@ -129,14 +130,17 @@ def template_windows(parts: Column) -> Column:
 
 def _short_copies(texts: DataFrame, items: DataFrame) -> DataFrame | None:
     """Texts that hold a short item word for word, or None without such items."""
-    items = items.select("item_id", _words(F.transform("item", F.lower)).alias("item")).filter(F.size("item") >= SHORTEST)
+    items = items.select("item_id", _words(F.transform("item", F.lower)).alias("item")).filter("item[0] <> ''")
     sizes = sorted(r[0] for r in items.select(F.size("item")).distinct().collect())
     if not sizes:
         return None
     index = items.groupBy(F.xxhash64("item").alias("h")).agg(F.min("item_id").alias("item_id"), F.first(F.size("item")).alias("matched"))
 
     def sequences(parts: Column) -> Column:
-        return F.flatten(F.transform(parts, lambda w, i: F.array(*[F.xxhash64(F.slice(parts, i + 1, n)) for n in sizes])))
+        within = [n for n in sizes if n >= SHORTEST]
+        inside = F.transform(parts, lambda w, i: F.array(*[F.xxhash64(F.slice(parts, i + 1, n)) for n in within]))
+        whole = F.when(F.size(parts) < SHORTEST, F.array(F.xxhash64(parts))).otherwise(F.array().cast("array<bigint>"))
+        return F.concat(F.flatten(inside), whole) if within else whole
 
     found = texts.select("row", "doc_id", F.explode(let(tokens(F.lower("text")), sequences)).alias("h")).join(index, "h")
     exact = F.struct(F.lit(True).alias("agree"), F.lit(True).alias("same"))
@@ -160,11 +164,15 @@ def find_leaks(
     the placeholders' values are reported once, by the smallest id; those that
     share only parts are all looked for. Items that are short or hold little but
     placeholders match word for word; those of fewer than SHORTEST words can't be
-    told from chance and never match. Rows with a null text match nothing; rows
-    and items without an id are reported with a null id.
+    told from chance within a text and match only texts that hold nothing else.
+    Texts all in lower or upper case match too; names are plain words there.
+    Rows with a null text match nothing; rows and items without an id are
+    reported with a null id.
     """
-    items = benchmark.select(F.col(item_id).alias("item_id"), values(tokens(filled(item_text))).alias("item"))
-    short, items = items.filter(F.size("item") < WINDOW), _distinct_items(items.filter(F.size("item") >= WINDOW))
+    written = benchmark.select(F.col(item_id).alias("item_id"), filled(item_text).alias("text"), F.lit(True).alias("as_is"))
+    written = written.unionByName(written.select("item_id", F.lower("text").alias("text"), F.lit(False).alias("as_is")))
+    items = written.select("item_id", "as_is", values(tokens(F.col("text"))).alias("item"))
+    short, items = items.filter("as_is").filter(F.size("item") < WINDOW), _distinct_items(items.filter(F.size("item") >= WINDOW))
     # So many windows of an item must match at least, however many words its values have.
     enough = F.least(F.lit(ENOUGH), n_words(F.col("item")))
     need = F.greatest(enough - (n_words(F.col("item")) - F.size("item")) - WINDOW + 1, F.lit(1))
@@ -226,7 +234,10 @@ def _pairs(found: Column, length: Column) -> Column:
         ours = F.when(longer, p["theirs"]).otherwise(p["ours"])
         return F.struct(p["theirs"].alias("theirs"), ours.alias("ours"), ((i == 0) | (i == length - 1)).alias("edge"))
 
-    return F.filter(F.transform(both, trimmed), lambda p: kind(p["theirs"]) == kind(p["ours"]))
+    def folded(p: Column) -> Column:
+        return F.struct(F.lower(p["theirs"]).alias("theirs"), F.lower(p["ours"]).alias("ours"), p["edge"].alias("edge"))
+
+    return F.transform(F.filter(F.transform(both, trimmed), lambda p: kind(p["theirs"]) == kind(p["ours"])), folded)
 
 
 def _compare(pairs: Column) -> Column:

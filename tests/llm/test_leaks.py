@@ -33,7 +33,7 @@ def test_finds_copies_and_other_values(spark):
     ]
     got = found(spark, rows)
     assert (10, 1, True) in got and (11, 1, False) in got and (15, 2, True) in got
-    assert {d for d, _, _ in got} <= {10, 11, 15, 17} and len(got) == len(set(got))
+    assert (16, 4, True) in got and {d for d, _, _ in got} <= {10, 11, 15, 16, 17} and len(got) == len(set(got))
 
 
 def test_values_must_correspond(spark):
@@ -81,6 +81,23 @@ def test_copies_of_short_items_and_of_those_full_of_values_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.same_values) for r in got) == [(i, i, True) for i in (1, 2, 3, 4)]
 
 
+def test_copies_in_other_case_are_found(spark):
+    # Invented questions.
+    items = [
+        (1, ITEMS[0][1]),
+        (2, "Tom paid 30 dollars, Ann paid 45 dollars, Bob paid 20 dollars and Eve paid 15 dollars. Who paid most?"),
+        (3, "Near Vienna Carl Anders met Lena Moser and Paul Gruber, who sold Bob Ray 7 kg of Tyrol Grey cheese."),
+        (4, "Who painted Guernica first?"),
+        (5, "Why?"),
+    ]
+    rows = [(10 * i + j, FILLER + t + " " + FILLER) for i, text in items[:4] for j, t in enumerate((text.lower(), text.upper()))]
+    rows += [(50, "why"), (51, FILLER + "why? " + FILLER), (52, FILLER.upper() * 9), (53, ITEMS[0][1].lower().replace("3", "4"))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = leaks.find_leaks(df, spark.createDataFrame(items, "item_id long, text string")).collect()
+    same = [(10 * i + j, i, True) for i in (1, 2, 3, 4) for j in (0, 1)] + [(50, 5, True), (53, 1, False)]
+    assert sorted((r.doc_id, r.item_id, r.same_values) for r in got) == same
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")

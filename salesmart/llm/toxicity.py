@@ -1,14 +1,15 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are made from labelled texts. One holds the strings
-that set toxic texts apart; the other holds their halves, which ordinary text
-has too. A window of text that compresses better with the first contains such
-a string as a whole. The savings of all windows, calibrated on labelled texts,
+that set toxic texts apart; the other holds the strings most like them that
+ordinary texts have. A window of text that compresses better with the first
+contains a toxic string as a whole. The savings of all windows, calibrated on labelled texts,
 give the score.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 
@@ -24,10 +25,14 @@ from salesmart.llm.texts import map_texts
 #: Bytes of a window, and by how many the next one overlaps it.
 WINDOW, OVERLAP = 48, 10
 GRAM = 5
+#: Likelihood ratio from which a gram counts as a sign of toxic text; chance gives it to one in ten thousand.
+EVIDENCE = 16.0
+#: The ordinary dictionary takes strings up to so many times as frequent in toxic texts as in ordinary ones.
+COMMON = 10
 #: Begins every window and ends both dictionaries, so that each block holds a match and one more costs little.
 PRIMER = bytes(range(200, 232))
 #: Only matches of six bytes or more count, which chance rarely gives in so small a dictionary.
-MATCHING = {"strategy": zstandard.STRATEGY_LAZY2, "min_match": 6, "window_log": 10, "chain_log": 8, "hash_log": 8, "search_log": 4}
+MATCHING = {"strategy": zstandard.STRATEGY_LAZY2, "min_match": 6, "search_log": 4}
 
 
 def windows(text: bytes) -> list[bytes]:
@@ -37,34 +42,37 @@ def windows(text: bytes) -> list[bytes]:
 
 
 def _grams(text: str) -> set[str]:
-    return {text[i : i + GRAM] for i in range(len(text) - GRAM + 1)}
+    """All strings of GRAM characters that don't run from one word into the next."""
+    return {g for i in range(len(text) - GRAM + 1) if " " not in (g := text[i : i + GRAM])[1:-1]}
 
 
-def marks(toxic: list[str], ordinary: list[str], most: int = 48) -> list[str]:
-    """Strings that set toxic texts apart, the most frequent first.
+def _evidence(inside: int, outside: int, toxic: int, ordinary: int) -> float:
+    """Likelihood ratio (G squared) for a string being commoner in toxic texts; 0 if it isn't at least thrice as common."""
+    share = (inside + outside) / (toxic + ordinary)
+    if inside * ordinary < 3 * outside * toxic:
+        return 0.0
+    return 2 * sum(n * np.log(n / (share * of)) for n, of in ((inside, toxic), (outside, ordinary)) if n)
 
-    Kept are grams whose share among toxic texts exceeds that among ordinary
-    ones even at the lower end of its error margin. The one found in the most
-    toxic texts is extended both ways while one character nearly always comes
-    next. It is then cut out of the texts, and the search goes on in the rest.
+
+def marks(toxic: list[str], ordinary: list[str]) -> list[str]:
+    """All strings that set toxic texts apart, the most frequent first.
+
+    Kept are grams that are commoner in toxic texts than chance explains. The
+    one found in the most toxic texts is extended both ways while one character
+    nearly always comes next. It is then cut out of the texts, and the search
+    goes on in the rest until no gram is left in four texts.
     """
     texts, own, found = list(toxic), [_grams(t) for t in toxic], []
     inside = Counter(g for grams in own for g in grams)
     inside = Counter({g: n for g, n in inside.items() if n >= 4})
     outside = Counter(g for t in ordinary for g in _grams(t) & inside.keys())
-
-    def lower_odds(gram: str) -> float:
-        a, b = inside[gram] + 0.5, outside[gram] + 0.5
-        return float(np.log(a / (len(toxic) + 1)) - np.log(b / (len(ordinary) + 1)) - 2 * (1 / a + 1 / b) ** 0.5)
-
-    odds = {g: o for g in inside if (o := lower_odds(g)) > 1.5}
-    own = [g & odds.keys() for g in own]
-    while len(found) < most:
-        counts = Counter(g for grams in own for g in grams)
-        if not counts or max(counts.values()) < 4:
-            break
-        gram = max(counts, key=lambda g: (counts[g], odds[g], g))
-        mark, whole = gram, "\n".join(texts)
+    clear = {g: e for g, n in inside.items() if (e := _evidence(n, outside[g], len(toxic), len(ordinary))) > EVIDENCE}
+    own = [g & clear.keys() for g in own]
+    counts = Counter(g for grams in own for g in grams)
+    while counts and max(counts.values()) >= 4:
+        gram = max(counts, key=lambda g: (counts[g], clear[g], g))
+        holders = [i for i, grams in enumerate(own) if gram in grams]
+        mark, whole = gram, "\n".join(texts[i] for i in holders)
         for after in (True, False):
             while len(mark) < 24:
                 parts = whole.split(mark)
@@ -73,13 +81,32 @@ def marks(toxic: list[str], ordinary: list[str], most: int = 48) -> list[str]:
                     break
                 mark = mark + near.most_common(1)[0][0] if after else near.most_common(1)[0][0] + mark
         found.append(mark)
-        for i, grams in enumerate(own):
-            if gram in grams:
-                texts[i] = texts[i].replace(mark, "\0").replace(gram, "\0")
-                own[i] = _grams(texts[i]) & odds.keys()
+        for i in holders:
+            texts[i] = texts[i].replace(mark, "\0").replace(gram, "\0")
+            counts.subtract(own[i])
+            own[i] = {g for g in own[i] if g in texts[i]}
+            counts.update(own[i])
     return found
 
 
+def ordinary_parts(found: list[str], toxic: list[str], ordinary: list[str]) -> list[str]:
+    """For each string, its longest beginning and ending that is at home in ordinary texts too."""
+    own, other = "\n".join(toxic), "\n".join(ordinary)
+    ratio = len(own) / max(len(other), 1)
+
+    def common(part: str) -> bool:
+        return COMMON * ratio * other.count(part) >= own.count(part)
+
+    parts = []
+    for mark in found:
+        sizes = range(1, len(mark))
+        # Longer parts are rarer, so that the longest common one can be found by halving.
+        begin = bisect_left(sizes, True, key=lambda n: not common(mark[:n]))
+        end = bisect_left(sizes, True, key=lambda n: not common(mark[-n:]))
+        parts.append(mark[:begin] + "\0" + mark[len(mark) - end :])
+    return parts
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Two dictionaries and the weights that turn savings into a probability."""
@@ -93,7 +120,11 @@ class ToxicityModel:
     def features(self, texts: list[bytes]) -> np.ndarray:
         """Of each text's savings in bytes: the largest, the mean of the top three,
         and the share and the log number of windows that save more than a byte."""
-        matching = zstandard.ZstdCompressionParameters(**MATCHING, write_content_size=False, write_dict_id=False)
+        # The whole dictionary must stay within reach, however long.
+        reach = max((len(self.toxic) + 2 * len(PRIMER) + WINDOW).bit_length(), 10)
+        matching = zstandard.ZstdCompressionParameters(
+            **MATCHING, window_log=reach, chain_log=reach, hash_log=reach, write_content_size=False, write_dict_id=False
+        )
         own, other = (
             zstandard.ZstdCompressor(
                 dict_data=zstandard.ZstdCompressionDict(d + PRIMER, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
@@ -124,10 +155,10 @@ def fit(toxic: list[str], ordinary: list[str], toxic_share: float) -> ToxicityMo
     if not toxic or not ordinary:
         return ToxicityModel(b"", b"", np.zeros(4), np.ones(4), np.array([base_odds, 0, 0, 0, 0]))
     toxic, ordinary = [t.lower() for t in toxic], [t.lower() for t in ordinary]
-    found = [m.encode() for m in reversed(marks(toxic, ordinary))]
-    halves = b" ".join(m[: len(m) * 2 // 3] + b"\0" + m[len(m) // 3 :] for m in found)
-    size = max(len(halves), 32)
-    model = ToxicityModel(b" ".join(found).rjust(size) + b" ", halves.rjust(size) + b" ", np.zeros(4), np.ones(4), np.zeros(5))
+    found = marks(toxic, ordinary)[::-1]
+    own, other = " ".join(found).encode(), " ".join(ordinary_parts(found, toxic, ordinary)).encode()
+    size = max(len(own), len(other), 32)
+    model = ToxicityModel(own.rjust(size) + b" ", other.rjust(size) + b" ", np.zeros(4), np.ones(4), np.zeros(5))
     x = model.features([t.encode() for t in toxic + ordinary])
     y = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])
     # Each class weighs as much as it does among all labelled texts.

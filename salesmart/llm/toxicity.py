@@ -12,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,7 @@ def ordinary_parts(found: list[str], toxic: list[str], ordinary: list[str]) -> l
     own, other = "\n".join(toxic), "\n".join(ordinary)
     ratio = len(own) / max(len(other), 1)
 
+    @cache
     def common(part: str) -> bool:
         return COMMON * ratio * other.count(part) >= own.count(part)
 

@@ -55,19 +55,23 @@ def product_association_rules(
     )
 
 
+def _memberships(lines: DataFrame) -> DataFrame:
+    """Each order's distinct products, one row for each."""
+    return lines.select("order_id", "product_id").filter("order_id is not null and product_id is not null").distinct()
+
+
 def product_pair_counts(lines: DataFrame, min_orders: int = 5) -> DataFrame:
-    """Unordered product pairs bought together in at least ``min_orders`` orders."""
-    b = baskets(lines)
-    n = b.count()
-    if n == 0:
-        return lines.sparkSession.createDataFrame([], "product_a string, product_b string, orders bigint")
-    # FP-growth keeps sets with count >= ceil(minSupport * n); half an order of
-    # slack keeps float rounding from moving that threshold.
-    sets = _model(b, (min_orders - 0.5) / n).freqItemsets.filter(F.size("items") == 2)
-    pair = F.sort_array("items")
-    return sets.select(
-        pair[0].alias("product_a"), pair[1].alias("product_b"), F.col("freq").cast("bigint").alias("orders")
-    )
+    """Unordered product pairs bought together in at least ``min_orders`` orders.
+
+    Pairs are formed order by order and counted. Mining frequent sets would
+    find the same pairs, but also every larger set: a few equal orders of n
+    products hold 2^n of them.
+    """
+    member = _memberships(lines)
+    first, second = (member.select("order_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
+    pairs = first.join(second, "order_id").filter("product_a < product_b")
+    counts = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    return counts.filter(F.col("orders") >= min_orders)
 
 
 def copurchase_rank(

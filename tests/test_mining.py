@@ -38,6 +38,13 @@ def test_pair_counts_and_sets(lines):
     assert {k: v for k, v in sets.items() if len(k) == 2} == {p: c for p, c in pairs.items() if c >= 3}
 
 
+def test_pair_counts_of_long_equal_orders(spark):
+    # Three invented orders of the same sixty products: 1,770 pairs, but 2^60 frequent sets.
+    lines = spark.range(180).selectExpr("concat('O-', id % 3) as order_id", "concat('P-', id div 3) as product_id")
+    pairs = mining.product_pair_counts(lines.unionByName(lines), min_orders=3)
+    assert pairs.agg(F.count("*"), F.min("orders"), F.max("orders")).first() == (60 * 59 // 2, 3, 3)
+
+
 def test_copurchase_rank_matches_dense_pagerank(lines):
     baskets = _baskets(lines)
     products = sorted({p for b in baskets.values() for p in b})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.session import checkpoint_dir
@@ -74,6 +74,10 @@ def product_pair_counts(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     return counts.filter(F.col("orders") >= min_orders)
 
 
+#: Rank steps computed in one job, between two checkpoints.
+STEPS_AT_ONCE = 4
+
+
 def copurchase_rank(
     lines: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = 200
 ) -> DataFrame:
@@ -82,46 +86,43 @@ def copurchase_rank(
     Edge weight w(p, q) is the number of orders holding both products, so
     sum_q r(q) w(p, q) / W(q) = sum over orders o holding p of
     (S_o - r(p) / W(p)), where S_o sums r(q) / W(q) over o's products and
-    W(q) = sum over q's orders of (order size - 1). Each iteration is two
-    aggregations over (order, product) memberships -- linear in the lines,
-    however large an order is. Products with no co-purchase spread their
-    rank evenly. Iterates until the L1 change drops below ``tolerance``;
-    every iteration's ranks are checkpointed to cut the lineage.
+    W(q) = sum over q's orders of (order size - 1). Each step is a window
+    and an aggregation over (order, product) memberships -- linear in the
+    lines, however large an order is. The memberships stay placed by product.
+
+    Products with no co-purchase spread their rank evenly. Nothing else flows
+    into them, so they all have the same rank, which is a plain number. Steps
+    go on until the L1 change of one of them is below ``tolerance``; the ranks
+    are checkpointed every few steps to cut the lineage.
     """
     spark = lines.sparkSession
     checkpoint_dir(spark)
-    member = lines.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    member = _memberships(lines).checkpoint(eager=True)
     sizes = member.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
-    member = member.join(sizes, "order_id")
-    weights = member.groupBy("product_id").agg(F.sum(F.col("_k") - 1).alias("_w"))
-    weights = weights.checkpoint(eager=True)
-    member = member.select("order_id", "product_id").checkpoint(eager=True)
-    n = weights.count()
+    sized = member.join(sizes, "order_id")
+    weights = sized.groupBy("product_id").agg(F.sum(F.col("_k") - 1).alias("_w")).checkpoint(eager=True)
+    n, alone = weights.agg(F.count(F.lit(1)), F.count_if(F.col("_w") == 0)).first()
     if n == 0:
         return spark.createDataFrame([], "product_id string, rank double")
-    ranks = weights.select("product_id", "_w", F.lit(1.0 / n).alias("rank"))
-    for _ in range(max_iterations):
-        share = F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(F.lit(0.0))
-        shares = ranks.select("product_id", share.alias("_share"))
-        per_order = member.join(shares, "product_id").groupBy("order_id").agg(F.sum("_share").alias("_s"))
-        gathered = (
-            member.join(per_order, "order_id")
-            .join(shares, "product_id")
-            .groupBy("product_id")
-            .agg(F.sum(F.col("_s") - F.col("_share")).alias("_in"))
-        )
-        dangling = ranks.filter(F.col("_w") == 0).agg(F.sum("rank")).first()[0] or 0.0
-        updated = ranks.join(gathered, "product_id", "left").select(
-            "product_id",
-            "_w",
-            F.col("rank").alias("_old"),
-            (
-                F.lit((1 - damping) / n)
-                + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling / n))
-            ).alias("rank"),
-        ).checkpoint(eager=True)
-        change = updated.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = updated.drop("_old")
-        if change < tolerance:
+    together = sized.filter("_k > 1").join(weights, "product_id").select("product_id", "order_id", "_w")
+    together = together.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "product_id").persist()
+    in_order = Window.partitionBy("order_id")
+    share = F.col("rank") / F.col("_w")
+    ranks = weights.filter("_w > 0").select("product_id", F.lit(1.0 / n).alias("rank"))
+    lone_rank = 1.0 / n
+    for done in range(0, max_iterations, STEPS_AT_ONCE):
+        for _ in range(min(STEPS_AT_ONCE, max_iterations - done)):
+            before, lone_rank = lone_rank, (1 - damping) / n + damping * alone * lone_rank / n
+            flows = together.join(ranks.select("product_id", "rank"), "product_id").select(
+                "product_id", "rank", (F.sum(share).over(in_order) - share).alias("_in")
+            )
+            ranks = flows.groupBy("product_id").agg(
+                F.first("rank").alias("_old"), (F.lit(lone_rank) + F.lit(damping) * F.sum("_in")).alias("rank")
+            )
+        ranks = ranks.checkpoint(eager=True)
+        change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0] or 0.0
+        if change + alone * abs(lone_rank - before) < tolerance:
             break
-    return ranks.select("product_id", "rank")
+    together.unpersist()
+    lone = weights.filter("_w = 0").select("product_id", F.lit(lone_rank).alias("rank"))
+    return ranks.select("product_id", "rank").unionByName(lone)

@@ -23,6 +23,8 @@ from salesmart.llm.texts import map_texts
 NONE = np.int32(2**31 - 1)
 #: Longer pieces merge one pair at a time from a heap, as a matrix row would take quadratic time.
 WIDEST = 256
+#: Characters or tokens of a batch worked on at a time: a piece or an index takes many times its text's size.
+AT_ONCE = 1 << 19
 #: Pieces remembered in a task; beyond it the memory starts anew.
 REMEMBERED = 300_000
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -91,6 +93,18 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each text has."""
+        groups: list[list[str]] = [[]]
+        size = 0
+        for text in texts:
+            if size > AT_ONCE:
+                groups.append([])
+                size = 0
+            groups[-1].append(text)
+            size += len(text)
+        ids, counts = zip(*map(self._encode, groups), strict=True)
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         pieces = [self.split.findall(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self._forget()
@@ -189,6 +203,30 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", keep: lis
     return map_texts(df, text, "ids array<int>", start, keep)
 
 
+class Decoder:
+    """Bytes that token ids stand for."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = sorted(ranks, key=ranks.get)
+        self.index = np.full(max(ranks.values()) + 1, -1, np.int64)
+        self.index[[ranks[t] for t in tokens]] = np.arange(len(tokens))
+        self.size = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.first, self.pool = np.cumsum(self.size) - self.size, np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All bytes in a row, and where each id's bytes begin, with the end."""
+        bound = np.zeros(len(ids) + 1, np.int64)
+        np.cumsum(self.size[self.index[ids]], out=bound[1:])
+        data = np.empty(bound[-1], np.uint8)
+        for at in range(0, len(ids), AT_ONCE):
+            token = self.index[ids[at : at + AT_ONCE]]
+            start = bound[at : at + len(token)]
+            size = self.size[token]
+            end = start[-1] + size[-1]
+            data[start[0] : end] = self.pool[np.repeat(self.first[token] - start, size) + np.arange(start[0], end)]
+        return data, bound
+
+
 def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the bytes that each row's ids stand for. Null ids give none."""
     shared = df.sparkSession.sparkContext.broadcast(ranks)
@@ -196,16 +234,10 @@ def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFram
     schema = source.drop("_ids").withColumn("decoded", F.lit(b"")).schema
 
     def run(batches):
-        tokens = sorted(shared.value, key=shared.value.get)
-        index = np.full(max(shared.value.values()) + 1, -1, np.int64)
-        index[[shared.value[t] for t in tokens]] = np.arange(len(tokens))
-        size = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        first, pool = np.cumsum(size) - size, np.frombuffer(b"".join(tokens), np.uint8)
+        decoder = Decoder(shared.value)
         for batch in batches:
             lists = batch.column(batch.num_columns - 1)
-            token = index[lists.flatten().to_numpy(zero_copy_only=False)]
-            bound = np.concatenate(([0], np.cumsum(size[token])))
-            data = pool[np.repeat(first[token] - bound[:-1], size[token]) + np.arange(bound[-1])]
+            data, bound = decoder.decode(lists.flatten().to_numpy(zero_copy_only=False))
             offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
             decoded = pa.BinaryArray.from_buffers(
                 pa.binary(), len(lists), [None, pa.py_buffer(bound[offsets].astype(np.int32)), pa.py_buffer(data)]

@@ -1,7 +1,9 @@
 import base64
 import os
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -33,6 +35,20 @@ def test_equals_the_reference_tokenizer(spark, ranks):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_memory_stays_near_the_size_of_the_texts(ranks):
+    texts = ["one two three four five six seven eight "] * 200_000
+    encoder, decoder = bpe.Encoder(ranks), bpe.Decoder(ranks)
+    tracemalloc.start()
+    ids, counts = encoder.encode(texts)
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.reset_peak()
+    data, bound = decoder.decode(ids)
+    assert tracemalloc.get_traced_memory()[1] < 130_000_000
+    tracemalloc.stop()
+    assert len(ids) == counts.sum() == len(bound) - 1
+    assert np.array_equal(data, np.frombuffer("".join(texts).encode(), np.uint8))
+
+
 def test_empty_table(spark, ranks):
     df = spark.createDataFrame([], "text string")
     assert bpe.decode(bpe.encode(df, ranks), ranks).collect() == []

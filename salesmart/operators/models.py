@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import convert as C
+from salesmart.session import checkpoint_dir
 
 SEED = 7
 HELD_OUT_BUCKETS = 5  # one bucket of five is held out
@@ -139,8 +140,11 @@ def churn_scores(lines: DataFrame, months: int = 6) -> tuple[DataFrame, float, f
     Training uses the state ``months`` before the last purchase in the data:
     features from lines before that cutoff, label whether the customer bought
     in the following ``months``. The fitted logistic model then scores every
-    customer on features as of the last purchase.
+    customer on features as of the last purchase. The lines' needed columns
+    and the training table are stored once, as fitting reads them many times.
     """
+    checkpoint_dir(lines.sparkSession)
+    lines = lines.select("customer_id", "order_id", "purchase_date", "sales").filter("purchase_date is not null").checkpoint()
     last = lines.agg(F.max("purchase_date")).first()[0]
     end = F.lit(last).cast("timestamp_ntz")
     cutoff = F.add_months(end, -months).cast("timestamp_ntz")
@@ -150,7 +154,7 @@ def churn_scores(lines: DataFrame, months: int = 6) -> tuple[DataFrame, float, f
     ).select("customer_id").distinct().withColumn("_bought", F.lit(1.0))
     labelled = features.join(future, "customer_id", "left").withColumn(
         "label", F.when(F.col("_bought").isNull(), 1.0).otherwise(0.0)
-    )
+    ).checkpoint()
     assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     model = tuned_logistic([assembler, scaler])

@@ -32,6 +32,19 @@ def test_churn_scores(lines):
     assert accuracy >= baseline - 0.02
 
 
+def test_churn_scores_compute_each_line_once(spark, lines):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(order):
+        computed.add(1)
+        return order
+
+    counted = F.udf(count, "string").asNondeterministic()
+    seen = lines.withColumn("order_id", counted("order_id"))
+    models.churn_scores(seen)[0].collect()
+    assert 0 < computed.value <= lines.count()
+
+
 def test_segments_cover_every_buyer(lines):
     rfm = reports.rfm_scores(lines)
     segments = models.customer_segments(rfm, k=4)

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.texts import map_texts
+from salesmart.llm.texts import map_texts, parts
 
 NONE = np.int32(2**31 - 1)
 #: Longer pieces merge one pair at a time from a heap, as a matrix row would take quadratic time.
@@ -230,18 +230,20 @@ class Decoder:
 def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the bytes that each row's ids stand for. Null ids give none."""
     shared = df.sparkSession.sparkContext.broadcast(ranks)
-    source = df.drop("decoded").withColumn("_ids", F.coalesce(ids, F.array().cast("array<int>")))
-    schema = source.drop("_ids").withColumn("decoded", F.lit(b"")).schema
+    source = df.drop("decoded")
+    schema = source.withColumn("decoded", F.lit(b"")).schema
+    at = source.columns.index(ids)
 
     def run(batches):
         decoder = Decoder(shared.value)
         for batch in batches:
-            lists = batch.column(batch.num_columns - 1)
-            data, bound = decoder.decode(lists.flatten().to_numpy(zero_copy_only=False))
-            offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-            decoded = pa.BinaryArray.from_buffers(
-                pa.binary(), len(lists), [None, pa.py_buffer(bound[offsets].astype(np.int32)), pa.py_buffer(data)]
-            )
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], decoded], schema.names)
+            for part in parts(batch, at):
+                lists = part.column(at)
+                data, bound = decoder.decode(lists.flatten().to_numpy(zero_copy_only=False))
+                offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+                decoded = pa.BinaryArray.from_buffers(
+                    pa.binary(), len(lists), [None, pa.py_buffer(bound[offsets].astype(np.int32)), pa.py_buffer(data)]
+                )
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded], schema.names)
 
     return source.mapInArrow(run, schema)

@@ -33,3 +33,12 @@ def test_unique_keys_are_unique_and_repeatable(spark):
     again = {r["k"]: r["pk"] for r in keys.unique_keys(df.orderBy(F.desc("k")), ["k"], "pk", partitions=5).collect()}
     assert len(set(first.values())) == len(first) == 3000
     assert first == again
+
+
+def test_few_rows_are_numbered_in_one_partition(spark):
+    df = spark.range(0, 5000, numPartitions=6).select((F.col("id") * 7919 % 5003).alias("k"))
+    got = assign_keys(df, [F.col("k")], "key", start=10)
+    assert got.rdd.getNumPartitions() == 1
+    assert [row.key for row in sorted(got.filter("k % 2 = 0").collect())] == [
+        n for n, k in enumerate(sorted(i * 7919 % 5003 for i in range(5000)), 11) if k % 2 == 0
+    ]

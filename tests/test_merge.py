@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmart import specs as S
 from salesmart.operators import curate, merge, timeline
 from salesmart.pipeline import Warehouse
+from salesmart.sources.tables import read_feed
 
 SCHEMA = ", ".join(f"{c} string" for c in S.PRODUCTS.names) + ", source_file string, source_row long, file_time timestamp_ntz"
 
@@ -190,3 +191,17 @@ def test_removal_spares_keys_that_landed_later(spark):
         "select k as business_key, timestamp_ntz'2020-01-01 12:00:00' as removed_at from values ('a'), ('b'), ('c'), ('d') as v(k)"
     )
     assert [r.customer_id for r in merge.remove_keys(state, keys, S.CUSTOMERS).collect()] == ["b"]
+
+
+def test_a_version_tells_what_its_batch_changed(spark, tiny_root, scratch_dir):
+    wh, spec = Warehouse(spark, scratch_dir), S.ORDERS
+    landed = read_feed(spark, tiny_root, spec)
+    for version, year in enumerate((2022, 2019, 2024)):  # out of order, so that some records change nothing
+        wh.upsert(spec, landed.filter(F.year("file_time") == year), version)
+        got = wh.curated_changes(spec, version)
+        want = merge.net_changes(wh.curated_before(spec, version), wh.curated(spec, version), spec)
+        assert got.columns == want.columns
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+        assert not got.isEmpty()
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan

@@ -63,6 +63,8 @@ def replay_orders(
             (F.col("file_time") >= F.lit(start).cast("timestamp_ntz"))
             & (F.col("file_time") < F.lit(end).cast("timestamp_ntz"))
         )
+        # Landed tables lie in order of time, so a period's rows would be typed by the few tasks that read its files.
+        batch = batch.repartition("source_file", "source_row")
         version = version_of(start)
         warehouse.upsert(S.ORDERS, batch, version)
         if after_batch is not None:

@@ -205,3 +205,25 @@ def test_a_version_tells_what_its_batch_changed(spark, tiny_root, scratch_dir):
         assert not got.isEmpty()
         plan = got._jdf.queryExecution().executedPlan().toString()
         assert "Join" not in plan
+
+
+def test_upsert_reads_each_landed_record_once(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    landed = spark.createDataFrame(ROWS, SCHEMA).mapInPandas(counted, SCHEMA)
+    wh = Warehouse(spark, f"{scratch_dir}/warehouse")
+    wh.upsert(S.PRODUCTS, landed, 1)
+    assert wh.curated(S.PRODUCTS).count() == 4
+    assert read.value == len(ROWS)
+
+
+def test_rejected_records_keep_their_rules_and_valid_ones_have_none(spark):
+    checked = curate.check(spark.createDataFrame(ROWS, SCHEMA), S.PRODUCTS)
+    assert checked.filter("_valid and _violations is not null").isEmpty()
+    broken = curate.explode_violations(checked, "_violations", ["product_id"]).collect()
+    assert [tuple(r) for r in broken] == [("P-3", "product_name", "not_null")]

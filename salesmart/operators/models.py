@@ -204,6 +204,9 @@ def late_delivery_predictions(
             F.when(hours > LATE_HOURS, 1.0).otherwise(0.0).alias("label"),
         )
     )
+    # Fitting, scoring and the baseline read these rows over ten times, so they are stored once.
+    checkpoint_dir(data.sparkSession)
+    data = data.checkpoint()
     cats = ["mode", "cat", "reg", "hour", "weekday", "month"]
     indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_i", handleInvalid="keep") for c in cats[:3]]
     encoder = OneHotEncoder(

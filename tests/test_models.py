@@ -45,6 +45,19 @@ def test_churn_scores_compute_each_line_once(spark, lines):
     assert 0 < computed.value <= lines.count()
 
 
+def test_late_delivery_model_computes_each_line_once(spark, tiny_root, lines):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(order):
+        computed.add(1)
+        return order
+
+    seen = lines.withColumn("order_id", F.udf(count, "string").asNondeterministic()("order_id"))
+    out, _, _ = models.late_delivery_predictions(seen, W.dimension(spark, tiny_root, S.PRODUCTS), W.dimension(spark, tiny_root, S.CUSTOMERS))
+    out.collect()
+    assert 0 < computed.value <= lines.count()
+
+
 def test_segments_cover_every_buyer(lines):
     rfm = reports.rfm_scores(lines)
     segments = models.customer_segments(rfm, k=4)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from salesmart import specs as S
 from salesmart.operators import facts
 from salesmart.plans import incremental
@@ -23,3 +25,13 @@ def test_orders_fact_by_batches_equals_refresh(spark, scratch_dir):
     got = incremental.orders_fact_incremental(spark, scratch_dir).collect()
     assert len(want) == 1
     assert sorted(got) == sorted(want)
+
+
+def test_lines_stay_in_place_when_touched_months_are_recomputed(spark):
+    lines = spark.createDataFrame(
+        [(dt.datetime(2020, month, 1), 1, 2, 0, 1) for month in (1, 1, 2)], "purchase_date timestamp_ntz, sales int, quantity int, discount int, profit int"
+    )
+    before = facts.monthly_orders(lines.limit(0))
+    fact = facts.monthly_orders_incremental(before, lines, lines.filter(F.month("purchase_date") == 1))
+    assert [(r.order_month, r.order_count) for r in fact.collect()] == [("Jan", 2)]
+    assert "SortMergeJoin" not in fact._jdf.queryExecution().executedPlan().toString()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart import specs as S
 from salesmart.operators import curate, merge, timeline
+from salesmart.operators.keys import assign_keys
 from salesmart.pipeline import Warehouse
 from salesmart.sources.tables import read_feed
 
@@ -227,3 +228,19 @@ def test_rejected_records_keep_their_rules_and_valid_ones_have_none(spark):
     assert checked.filter("_valid and _violations is not null").isEmpty()
     broken = curate.explode_violations(checked, "_violations", ["product_id"]).collect()
     assert [tuple(r) for r in broken] == [("P-3", "product_name", "not_null")]
+
+
+def test_only_business_keys_are_numbered(spark, landed, monkeypatch):
+    numbered = []
+
+    def assign(rows, *args, **kwargs):
+        numbered.append(rows.columns)
+        return assign_keys(rows, *args, **kwargs)
+
+    monkeypatch.setattr(merge, "assign_keys", assign)
+    empty = Warehouse(spark, "/nonexistent").empty_curated(S.PRODUCTS)
+    merged = merge.upsert(empty, curate.check(landed, S.PRODUCTS), S.PRODUCTS, 5)
+    assert [(r.product_pk, r.product_id, r.product_name) for r in merged.orderBy("product_pk").collect()] == [
+        (6, "P-1", "Lamp v3"), (7, "P-2", "Desk v2"), (8, "P-4", "Chair"), (9, "P-5", "Shelf")
+    ]
+    assert numbered == [["product_id"]]
